@@ -20,7 +20,7 @@ from column_atlas.operators import names as name_ops
 from column_atlas.operators import ranges as range_ops
 from column_atlas.operators import summary as summary_ops
 from column_atlas.operators import values as value_ops
-from column_atlas.operators.profile import column_stats_plan, value_counts_plan
+from column_atlas.operators.profile import column_stats_plan, sql_string, value_counts_plan
 from column_atlas.schema import (
     COLUMNS_SCHEMA,
     KEY,
@@ -179,10 +179,9 @@ class Atlas:
         if not keys:
             return df.where(F.lit(False))
         if len(keys) <= _PREDICATE_LIMIT:
-            cond = None
-            for t, c in keys:
-                one = (F.col("table_name") == t) & (F.col("col_name") == c)
-                cond = one if cond is None else (cond | one)
+            cond = " OR ".join(
+                f"(table_name = {sql_string(t)} AND col_name = {sql_string(c)})" for t, c in keys
+            )
             return df.where(cond)
         return df.join(F.broadcast(self.targets(keys)), KEY, "left_semi")
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from column_atlas.functions import to_utc_ntz
 from column_atlas.schema import (
     BOOLEAN,
     NUMERIC,
@@ -30,69 +29,93 @@ def _empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.sparkSession.createDataFrame([], schema)
 
 
-def column_stats_plan(
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _utc_ntz_sql(expr: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.TimestampType):
+        return f"timestampadd(MICROSECOND, unix_micros({expr}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return f"CAST({expr} AS TIMESTAMP_NTZ)"
+
+
+def stats_parts(
     df: DataFrame, table_name: str, columns: Iterable[str] | None = None
-) -> DataFrame:
-    """One row per column: kind, row and NULL counts, NaN count and bounds.
+) -> tuple[list[str], str | None]:
+    """SQL aggregate expressions of the statistics, and the expression reshaping them.
 
-    Numeric bounds skip NaN and are doubles (booleans 0.0 and 1.0); time
-    bounds are timestamp_ntz in UTC wall time.  A column without such
-    values has NULL bounds.  ``df`` must already carry cleaned names.
-    With ``columns`` only those columns are aggregated (ordinals stay those
-    of the table), so the scan reads only them.
+    ``df.selectExpr(*aggs)`` is one global aggregate giving one wide row;
+    ``selectExpr(reshape)`` turns it into one row per column.  The plan is
+    written as SQL text so that building it costs a few calls into the JVM
+    whatever the number of columns; a streaming aggregation keeps the wide
+    row as its state and reshapes each batch's result.
     """
     wanted = None if columns is None else set(columns)
     fields = [
         (i, f) for i, f in enumerate(df.schema.fields) if wanted is None or f.name in wanted
     ]
     if not fields:
-        return _empty(df, STATS_SCHEMA)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+        return [], None
+    aggs = ["count(1) AS __rows"]
     rows = []
-    null_num = F.lit(None).cast("double")
-    null_time = F.lit(None).cast(T.TimestampNTZType())
-    zero = F.lit(0).cast("long")
+    table = sql_string(table_name)
     for i, field in fields:
-        c = F.col(quote(field.name))
+        c = quote(field.name)
         kind = kind_of(field.dataType)
-        aggs.append(F.count(c).alias(f"__n{i}"))
-        nan = zero
-        num_min = num_max = null_num
-        time_min = time_max = null_time
+        aggs.append(f"count({c}) AS __n{i}")
+        nan = "CAST(0 AS BIGINT)"
+        num_min = num_max = "CAST(NULL AS DOUBLE)"
+        time_min = time_max = "CAST(NULL AS TIMESTAMP_NTZ)"
         if kind == NUMERIC:
-            value = c.cast("double")
+            value = f"CAST({c} AS DOUBLE)"
             if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-                aggs.append(F.count_if(F.isnan(c)).alias(f"__nan{i}"))
-                nan = F.col(f"__nan{i}")
-                value = F.when(~F.isnan(c), value)
-            aggs += [F.min(value).alias(f"__lo{i}"), F.max(value).alias(f"__hi{i}")]
-            num_min, num_max = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+                aggs.append(f"count_if(isnan({c})) AS __nan{i}")
+                nan = f"__nan{i}"
+                value = f"CASE WHEN NOT isnan({c}) THEN {value} END"
+            aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
+            num_min, num_max = f"__lo{i}", f"__hi{i}"
         elif kind == BOOLEAN:
-            value = c.cast("double")
-            aggs += [F.min(value).alias(f"__lo{i}"), F.max(value).alias(f"__hi{i}")]
-            num_min, num_max = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+            value = f"CAST({c} AS DOUBLE)"
+            aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
+            num_min, num_max = f"__lo{i}", f"__hi{i}"
         elif kind == TIME:
-            aggs += [F.min(c).alias(f"__lo{i}"), F.max(c).alias(f"__hi{i}")]
-            time_min = to_utc_ntz(F.col(f"__lo{i}"), field.dataType)
-            time_max = to_utc_ntz(F.col(f"__hi{i}"), field.dataType)
+            aggs += [f"min({c}) AS __lo{i}", f"max({c}) AS __hi{i}"]
+            time_min = _utc_ntz_sql(f"__lo{i}", field.dataType)
+            time_max = _utc_ntz_sql(f"__hi{i}", field.dataType)
         rows.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(field.name).alias("col_name"),
-                F.lit(i + 1).alias("ordinal"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(kind).alias("kind"),
-                F.col("__rows").alias("row_count"),
-                (F.col("__rows") - F.col(f"__n{i}")).alias("null_count"),
-                nan.cast("long").alias("nan_count"),
-                num_min.cast("double").alias("num_min"),
-                num_max.cast("double").alias("num_max"),
-                time_min.cast(T.TimestampNTZType()).alias("time_min"),
-                time_max.cast(T.TimestampNTZType()).alias("time_max"),
-            )
+            "named_struct("
+            f"'table_name', {table}, "
+            f"'col_name', {sql_string(field.name)}, "
+            f"'ordinal', {i + 1}, "
+            f"'data_type', {sql_string(field.dataType.simpleString())}, "
+            f"'kind', '{kind}', "
+            "'row_count', __rows, "
+            f"'null_count', __rows - __n{i}, "
+            f"'nan_count', CAST({nan} AS BIGINT), "
+            f"'num_min', CAST({num_min} AS DOUBLE), "
+            f"'num_max', CAST({num_max} AS DOUBLE), "
+            f"'time_min', CAST({time_min} AS TIMESTAMP_NTZ), "
+            f"'time_max', CAST({time_max} AS TIMESTAMP_NTZ))"
         )
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*rows)))
+    return aggs, "inline(array(" + ", ".join(rows) + "))"
+
+
+def column_stats_plan(
+    df: DataFrame, table_name: str, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """One row per column: kind, row and NULL counts, NaN count and bounds.
+
+    Numeric bounds skip NaN and are doubles (booleans 0.0 and 1.0); time
+    bounds are timestamp_ntz in UTC wall time.  A column without such
+    values has NULL bounds.  ``df`` must already carry cleaned names.
+    With ``columns`` only those columns are aggregated (ordinals stay those
+    of the table), so the scan reads only them.
+    """
+    aggs, reshape = stats_parts(df, table_name, columns)
+    if reshape is None:
+        return _empty(df, STATS_SCHEMA)
+    return df.selectExpr(*aggs).selectExpr(reshape)
 
 
 def string_columns(df: DataFrame, only: Iterable[str] | None = None) -> list[str]:
@@ -115,10 +138,8 @@ def value_counts_plan(
     cols = string_columns(df, columns)
     if not cols:
         return _empty(df, VALUE_COUNTS_SCHEMA)
-    narrow = df.select([F.col(quote(c)).cast("string").alias(c) for c in cols])
+    narrow = df.selectExpr(*[f"CAST({quote(c)} AS STRING) AS {quote(c)}" for c in cols])
     long = narrow.unpivot([], cols, "col_name", "col_value")
-    return long.groupBy("col_name", "col_value").agg(
-        F.count(F.lit(1)).alias("cnt")
-    ).select(
-        F.lit(table_name).alias("table_name"), "col_name", "col_value", "cnt"
+    return long.groupBy("col_name", "col_value").count().selectExpr(
+        f"{sql_string(table_name)} AS table_name", "col_name", "col_value", "`count` AS cnt"
     )

@@ -148,7 +148,9 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.col("hi").alias("d"),
         F.col("k").alias("rk"),
         "K",
-        (F.col("cell") + F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).alias("cell"),
+        F.explode(
+            F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)
+        ).alias("cell"),
     )
     a, b, c, d = F.col("a"), F.col("b"), F.col("c"), F.col("d")
     pairs = (

@@ -87,9 +87,10 @@ class ProfileStore:
     def write(self, profiles: list[tuple[str, list[ColumnInfo], DataFrame, DataFrame]]) -> dict[str, str]:
         """Save several tables' profiles with one write job per profile table.
 
-        ``profiles`` holds (table_name, columns, stats_plan, value_counts_plan).
-        Value counts are written first, then statistics, then the manifest
-        rows that make the profiles visible.  Returns table -> profile id.
+        ``profiles`` holds (table_name, columns, stats_plan, value_counts_plan);
+        a value_counts_plan of None saves statistics only.  Value counts are
+        written first, then statistics, then the manifest rows that make the
+        profiles visible.  Returns table -> profile id.
         """
         if not profiles:
             return {}
@@ -98,12 +99,15 @@ class ProfileStore:
         def tagged(plans):
             out = None
             for (name, _, _, _), plan in zip(profiles, plans):
+                if plan is None:
+                    continue
                 part = plan.withColumn("profile_id", F.lit(ids[name]))
                 out = part if out is None else out.unionByName(part)
             return out
 
         values = tagged([p[3] for p in profiles])
-        values.write.mode("append").partitionBy("table_name", "profile_id").parquet(self.values_path)
+        if values is not None:
+            values.write.mode("append").partitionBy("table_name", "profile_id").parquet(self.values_path)
         stats = tagged([p[2] for p in profiles])
         stats.write.mode("append").partitionBy("table_name", "profile_id").parquet(self.stats_path)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
