@@ -128,17 +128,22 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
             (F.col("num_max") - F.col("num_min")).alias("w"),
         )
         .where((F.col("w") > 0) & finite(F.col("w")))
-        .withColumn("k", F.floor(F.log2(F.col("w"))))
-        .withColumn("K", F.explode(F.sequence(F.col("k"), F.col("k") + F.lit(spread))))
-        .withColumn("cell", F.floor(F.col("lo") / (F.pow(F.lit(2.0), F.col("K") + 1) * F.lit(scale))))
+        .withColumn("width_class", F.floor(F.log2(F.col("w"))))
+        .withColumn(
+            "scale_class",
+            F.explode(F.sequence(F.col("width_class"), F.col("width_class") + F.lit(spread))),
+        )
+        .withColumn(
+            "cell", F.floor(F.col("lo") / (F.pow(F.lit(2.0), F.col("scale_class") + 1) * F.lit(scale)))
+        )
     )
     left = base.select(
         F.col("table_name").alias("left_table"),
         F.col("col_name").alias("left_col"),
         F.col("lo").alias("a"),
         F.col("hi").alias("b"),
-        F.col("k").alias("lk"),
-        "K",
+        F.col("width_class").alias("lk"),
+        "scale_class",
         "cell",
     )
     right = base.select(
@@ -146,16 +151,16 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.col("col_name").alias("right_col"),
         F.col("lo").alias("c"),
         F.col("hi").alias("d"),
-        F.col("k").alias("rk"),
-        "K",
+        F.col("width_class").alias("rk"),
+        "scale_class",
         F.explode(
             F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)
         ).alias("cell"),
     )
     a, b, c, d = F.col("a"), F.col("b"), F.col("c"), F.col("d")
     pairs = (
-        left.join(right, ["K", "cell"])
-        .where(F.col("K") == F.greatest(F.col("lk"), F.col("rk")))
+        left.join(right, ["scale_class", "cell"])
+        .where(F.col("scale_class") == F.greatest(F.col("lk"), F.col("rk")))
         .where(
             (F.col("left_table") < F.col("right_table"))
             | ((F.col("left_table") == F.col("right_table")) & (F.col("left_col") < F.col("right_col")))
