@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from column_atlas.schema import BOOLEAN, KEY, KINDS, NUMERIC, OTHER, STRING, TIME, kind_of, quote
 
@@ -86,13 +87,22 @@ def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Exact distinct non-NULL values of every scalar column of one table.
 
     Values are compared through their string form, which is one-to-one for
-    every scalar type (NaN is one value, -0.0 and 0.0 differ as stored).
-    One scan, one unpivot and two grouped counts with partial aggregation.
+    every scalar type once -0.0 is read as 0.0 (they are equal numbers); NaN
+    is one value.  One scan, one unpivot and two grouped counts with
+    partial aggregation.
     """
-    cols = [f.name for f in df.schema.fields if kind_of(f.dataType) in SCALAR_KINDS]
+    fields = [f for f in df.schema.fields if kind_of(f.dataType) in SCALAR_KINDS]
+    cols = [f.name for f in fields]
     if not cols:
         return df.sparkSession.createDataFrame([], "table_name string, col_name string, distinct_count bigint")
-    narrow = df.select([F.col(quote(c)).cast("string").alias(c) for c in cols])
+
+    def as_text(f):
+        c = quote(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING) AS {c}"
+        return f"CAST({c} AS STRING) AS {c}"
+
+    narrow = df.selectExpr(*[as_text(f) for f in fields])
     long = narrow.unpivot([], cols, "col_name", "v").where(F.col("v").isNotNull())
     per = long.groupBy("col_name", "v").agg(F.count(F.lit(1)).alias("_c"))
     counted = per.groupBy("col_name").agg(F.count(F.lit(1)).alias("distinct_count"))
