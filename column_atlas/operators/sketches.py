@@ -1,6 +1,6 @@
 """Approximate profiles for very large columns, with stated error bounds.
 
-* Distinct counts: HyperLogLog++ (``approx_count_distinct``) in one scan;
+* Distinct counts: HyperLogLog sketches (``hll_sketch_agg``) in one scan;
   columns whose estimate is small are then counted exactly.
 * Heavy hitters: Misra-Gries summaries of ``k`` counters, built per
   partition with pandas and merged; every estimate is at most n/(k+1)
@@ -18,33 +18,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from column_atlas.operators.pairs import pairs_sharing
-from column_atlas.operators.profile import string_columns
+from column_atlas.operators.profile import sql_string, string_columns
 from column_atlas.schema import KEY, quote
 
 
-def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimate and NULL presence of each string column."""
+def approx_distinct(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimate and NULL presence of each string column.
+
+    Uses Spark's DataSketches HLL aggregate with 2^lg_k buckets (relative
+    standard error about 1.04 / 2^(lg_k/2), 0.8% at 14); small columns stay
+    in its exact list mode.  One scan of the table; the sketches are
+    mergeable, so partial results combine before the single shuffle.
+    """
     cols = string_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "table_name string, col_name string, approx_distinct bigint, has_null boolean"
         )
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = ["count(1) AS __rows"]
     for i, c in enumerate(cols):
         aggs += [
-            F.approx_count_distinct(F.col(quote(c)), rsd).alias(f"__d{i}"),
-            F.count(F.col(quote(c))).alias(f"__n{i}"),
+            f"hll_sketch_estimate(hll_sketch_agg({quote(c)}, {int(lg_k)})) AS __d{i}",
+            f"count({quote(c)}) AS __n{i}",
         ]
-    rows = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("col_name"),
-            F.col(f"__d{i}").alias("approx_distinct"),
-            (F.col(f"__n{i}") < F.col("__rows")).alias("has_null"),
-        )
+    rows = ", ".join(
+        f"named_struct('table_name', {sql_string(table_name)}, 'col_name', {sql_string(c)}, "
+        f"'approx_distinct', __d{i}, 'has_null', __n{i} < __rows)"
         for i, c in enumerate(cols)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    )
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({rows}))")
 
 
 MG_SCHEMA = T.StructType(

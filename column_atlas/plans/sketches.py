@@ -16,7 +16,7 @@ EXACT_BELOW = 1000
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-NULL values of every string column; small columns exact.
 
-    One HyperLogLog++ pass per table (relative error about 1%); columns
+    One HyperLogLog pass per table (relative error about 0.8%); columns
     estimated at or below EXACT_BELOW values are then counted exactly from
     their value counts, which are small for those columns.
     """
@@ -24,7 +24,7 @@ def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     atlas = collection(spark, folder, CITY_TABLES)
     est = None
     for name in atlas.tables:
-        part = approx_distinct(atlas.frame(name), name, 0.01)
+        part = approx_distinct(atlas.frame(name), name, 14)
         est = part if est is None else est.unionByName(part)
     est = est.checkpoint()
     small = [(r["table_name"], r["col_name"]) for r in est.where(F.col("approx_distinct") <= EXACT_BELOW).collect()]
