@@ -37,7 +37,7 @@ from column_atlas.schema import (
     parse_ref,
     parse_refs,
 )
-from column_atlas.sources.store import ProfileStore
+from column_atlas.sources.store import ProfileStore, StoredProfile
 
 # Longer reference lists are applied with a broadcast semi-join instead of a predicate.
 _PREDICATE_LIMIT = 64
@@ -105,10 +105,10 @@ class Atlas:
         saved = {} if refresh else self.store.lookup([n for n, _ in items])
         todo = [(n, df) for n, df in items if n not in saved]
         for start in range(0, len(todo), batch_size):
-            batch = todo[start : start + batch_size]
-            self.store.write([self._profile_plans(n, df) for n, df in batch])
-        if todo:
-            saved.update(self.store.lookup([n for n, _ in todo]))
+            plans = [self._profile_plans(n, df) for n, df in todo[start : start + batch_size]]
+            ids = self.store.write(plans)
+            for name, cols, _, _ in plans:
+                saved[name] = StoredProfile(name, ids[name], tuple(cols))
         for name, _ in items:
             prof = saved[name]
             self._tables[name] = _Table(name, prof.columns, profile=prof)
