@@ -401,6 +401,13 @@ class Atlas:
     def match_names(self, left: str, right: str, lexicon: DataFrame) -> DataFrame:
         return name_ops.match_names(self.columns([left]), self.columns([right]), lexicon)
 
+    def graded_match_names(
+        self, left: str, right: str, lexicon: DataFrame, edges: DataFrame | None = None, threshold: float = 0.5
+    ) -> DataFrame:
+        return name_ops.graded_match_names(
+            self.columns([left]), self.columns([right]), lexicon, edges, threshold
+        )
+
     def search_names(self, keyword: str, lexicon: DataFrame, tables=None) -> DataFrame:
         return name_ops.search_names(self.columns(tables), keyword, lexicon)
 

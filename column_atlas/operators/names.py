@@ -150,3 +150,95 @@ def deletion_variants_expr(col_name: str, max_edits: int):
         )
         out = f"array_distinct(concat({out}, {level}))"
     return F.expr(out)
+
+
+def path_edge_bound(threshold: float) -> int:
+    """The most edges a path may have and still score above ``threshold``.
+
+    Path similarity is 1 / (1 + edges); -1 when no path can score above it.
+    """
+    edges = -1
+    while 1.0 / (edges + 2) > threshold:
+        edges += 1
+    return edges
+
+
+def sense_graph(lexicon: DataFrame) -> DataFrame:
+    """Hypernym edges (sense_id, parent_sense_id) carried by a lexicon.
+
+    A lexicon that names each sense's parent in a ``parent_sense_id``
+    column yields those edges; one without it yields none.
+    """
+    if "parent_sense_id" not in lexicon.columns:
+        return lexicon.sparkSession.createDataFrame([], "sense_id string, parent_sense_id string")
+    return (
+        lexicon.where(F.col("sense_id").isNotNull() & F.col("parent_sense_id").isNotNull())
+        .select("sense_id", "parent_sense_id")
+        .distinct()
+    )
+
+
+def sense_ancestors(senses: DataFrame, edges: DataFrame, max_up: int) -> DataFrame:
+    """(sense_id, ancestor, up) for each sense and its ancestors up to ``max_up`` levels.
+
+    Every sense is its own ancestor at level 0.  Each level is one join of
+    the previous level with the edges; the levels are bounded, so the table
+    grows with the senses and the graph's fan-out, never with all pairs.
+    """
+    level = senses.select("sense_id", F.col("sense_id").alias("ancestor"), F.lit(0).alias("up"))
+    levels = [level]
+    up_edges = edges.select(F.col("sense_id").alias("ancestor"), F.col("parent_sense_id").alias("_parent"))
+    for step in range(1, max_up + 1):
+        level = (
+            level.join(up_edges, "ancestor")
+            .select("sense_id", F.col("_parent").alias("ancestor"), F.lit(step).alias("up"))
+            .distinct()
+        )
+        levels.append(level)
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out.groupBy("sense_id", "ancestor").agg(F.min("up").alias("up"))
+
+
+def graded_match_names(
+    left: DataFrame,
+    right: DataFrame,
+    lexicon: DataFrame,
+    edges: DataFrame | None = None,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Pairs of a left and a right column scored by path similarity of name senses.
+
+    Each token takes its first sense.  Two senses are ``d`` edges apart when
+    one path runs up the hypernym ``edges`` from each to a shared ancestor
+    with ``d`` edges in total; their similarity is 1 / (1 + d).  A pair of
+    names scores the best similarity of its token senses and is kept when
+    that is above ``threshold``.  Only ancestors a path within the
+    threshold can reach are visited, so above one half no edge is read and
+    the result is the pairs that share a sense, each scoring 1.0.
+    """
+    max_edges = path_edge_bound(threshold)
+    lsense = _sensed(left, lexicon).select(F.col("col_name").alias("left_col"), "sense_id").distinct()
+    rsense = _sensed(right, lexicon).select(F.col("col_name").alias("right_col"), "sense_id").distinct()
+    if edges is None:
+        edges = sense_graph(lexicon)
+    senses = lsense.select("sense_id").unionByName(rsense.select("sense_id")).distinct()
+    ancestors = sense_ancestors(senses, edges, max(max_edges, 0))
+    la = lsense.join(ancestors, "sense_id").select("left_col", "ancestor", F.col("up").alias("_lu"))
+    ra = rsense.join(ancestors, "sense_id").select("right_col", "ancestor", F.col("up").alias("_ru"))
+    best = (
+        la.join(ra, "ancestor")
+        .select("left_col", "right_col", (F.col("_lu") + F.col("_ru")).alias("path_edges"))
+        .where(F.col("path_edges") <= F.lit(max_edges))
+        .groupBy("left_col", "right_col")
+        .agg(F.min("path_edges").alias("path_edges"))
+    )
+    return best.select(
+        "left_col",
+        "right_col",
+        (F.lit(1.0) / (F.col("path_edges") + 1)).alias("similarity"),
+        F.col("path_edges").cast("int").alias("path_edges"),
+        F.levenshtein("left_col", "right_col").cast("int").alias("edit_distance"),
+        (F.soundex("left_col") == F.soundex("right_col")).alias("same_soundex"),
+    ).where(F.col("similarity") > F.lit(float(threshold)))

@@ -18,6 +18,16 @@ def match_names(spark: SparkSession, folder: str) -> DataFrame:
     return atlas.match_names("open_violations", "parking_tickets", lexicon(spark, folder))
 
 
+def graded_name_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-violation and ticket column names scored by path similarity above one half.
+
+    Senses and any hypernym edges come from the lexicon; a path must have
+    no edge to score above one half, so the pairs are those sharing a sense.
+    """
+    atlas = collection(spark, folder, ["open_violations", "parking_tickets"])
+    return atlas.graded_match_names("open_violations", "parking_tickets", lexicon(spark, folder), threshold=0.5)
+
+
 def search_names(spark: SparkSession, folder: str) -> DataFrame:
     """Columns whose names hold a word with the sense of 'province'."""
     atlas = collection(spark, folder, CITY_TABLES)

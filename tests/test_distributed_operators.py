@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from column_atlas.operators.graph import connected_components
-from column_atlas.operators.names import soundex_name_pairs
+from column_atlas.operators.names import graded_match_names, path_edge_bound, soundex_name_pairs
 from column_atlas.operators.pairs import pairs_sharing
 from column_atlas.operators.ranges import similar_pairs
 from column_atlas.operators.ranking import rank_within
@@ -152,3 +152,86 @@ def test_connected_components(spark):
     assert got["n5"] == "n1" and got["n2"] == "n1"
     assert got["n6"] == "n6" and got["n7"] == "n6"
     assert got["n0"] == "n0" and got["n9"] == "n9"
+
+
+def _brute_graded(left_names, right_names, senses, parents, threshold):
+    """Best 1 / (1 + edges) over every pair of first senses, walking up both sides."""
+
+    def ups(sense):
+        dist, frontier, level = {sense: 0}, [sense], 0
+        while frontier:
+            level += 1
+            nxt = []
+            for s in frontier:
+                for p in parents.get(s, ()):
+                    if p not in dist:
+                        dist[p] = level
+                        nxt.append(p)
+            frontier = nxt
+        return dist
+
+    def name_senses(name):
+        return {senses[t] for t in name.lower().split("_") if t in senses}
+
+    out = {}
+    for ln in left_names:
+        for rn in right_names:
+            best = None
+            for a in name_senses(ln):
+                for b in name_senses(rn):
+                    da, db = ups(a), ups(b)
+                    for anc in set(da) & set(db):
+                        d = da[anc] + db[anc]
+                        best = d if best is None else min(best, d)
+            if best is not None and 1.0 / (1 + best) > threshold:
+                out[(ln, rn)] = best
+    return out
+
+
+def test_path_edge_bound():
+    assert path_edge_bound(0.5) == 0
+    assert path_edge_bound(0.3) == 2
+    assert path_edge_bound(0.2) == 3
+    assert path_edge_bound(1.0) == -1
+
+
+def test_graded_names_match_brute_force(spark):
+    # A made-up sense tree: words map to senses, senses point to their parents.
+    senses = {
+        "plate": "plate.n.01", "tag": "plate.n.01", "state": "state.n.01", "province": "state.n.01",
+        "region": "region.n.01", "street": "street.n.01", "road": "road.n.01", "way": "way.n.01",
+        "fee": "fee.n.01", "fine": "fine.n.01", "amount": "amount.n.01", "date": "date.n.01",
+    }
+    parents = {
+        "state.n.01": ["region.n.01"], "region.n.01": ["location.n.01"], "street.n.01": ["road.n.01"],
+        "road.n.01": ["way.n.01"], "way.n.01": ["artifact.n.01"], "plate.n.01": ["artifact.n.01"],
+        "fee.n.01": ["payment.n.01"], "fine.n.01": ["payment.n.01"], "payment.n.01": ["amount.n.01"],
+        "amount.n.01": ["quantity.n.01", "artifact.n.01"],
+    }
+    left = ["plate", "state", "street_name", "fee_amount", "issue_date", "unknown_word", "Fine"]
+    right = ["plate_id", "registration_province", "road", "fine_amount", "region", "way", "tag_date"]
+    lexicon = spark.createDataFrame(
+        [(w, 1, s) for w, s in senses.items()]
+        + [("plate", 2, "plate.v.02"), ("fee", 1, None), ("fee", 1, "fee.n.01")],
+        "token string, sense_rank int, sense_id string",
+    )
+    edges = spark.createDataFrame(
+        [(s, p) for s, ps in parents.items() for p in ps], "sense_id string, parent_sense_id string"
+    )
+
+    def columns(names, table):
+        return spark.createDataFrame([(table, n) for n in names], "table_name string, col_name string")
+
+    for threshold in (0.5, 0.3, 0.2, 0.1):
+        got = {
+            (r["left_col"], r["right_col"]): (r["path_edges"], r["similarity"])
+            for r in graded_match_names(columns(left, "l"), columns(right, "r"), lexicon, edges, threshold).collect()
+        }
+        want = _brute_graded(left, right, senses, parents, threshold)
+        assert {k: v[0] for k, v in got.items()} == want, threshold
+        assert all(abs(sim - 1.0 / (1 + d)) < 1e-12 for d, sim in got.values())
+    # With no edges only shared senses score, and they score 1.0.
+    no_edges = graded_match_names(columns(left, "l"), columns(right, "r"), lexicon, None, 0.2).collect()
+    assert {(r["left_col"], r["right_col"]) for r in no_edges} == set(
+        _brute_graded(left, right, senses, {}, 0.2)
+    )

@@ -59,6 +59,7 @@ CASES = [
     (values.joinable_columns, "joinable_columns"),
     (values.duplicate_columns, "duplicate_columns"),
     (names.match_names, "match_violation_names"),
+    (names.graded_name_similarity, "graded_violation_names"),
     (names.search_names, "province_name_search"),
     (names.column_name_index, "column_name_index"),
     (names.same_name_columns, "same_name_columns"),
