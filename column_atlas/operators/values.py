@@ -188,18 +188,41 @@ def set_sizes(vc: DataFrame) -> DataFrame:
     return value_sets(vc).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
+def value_column_sets(vc: DataFrame) -> DataFrame:
+    """Each distinct set of columns that hold a common value, with how many values they share.
+
+    One row per set: ``_set`` (a SHA-256 digest naming the set), ``_w``
+    (the number of non-NULL values held by exactly those columns) and
+    ``_cols`` (the sorted (table_name, col_name) structs).  Values held by
+    one column only are dropped.  A value's columns are at most the
+    collection's columns, so no group grows with the data.
+    """
+    by_value = (
+        value_sets(vc)
+        .groupBy("col_value")
+        .agg(F.array_sort(F.collect_list(F.struct(*KEY))).alias("_cols"))
+        .where(F.size("_cols") >= 2)
+    )
+    by_set = by_value.groupBy("_cols").agg(F.count(F.lit(1)).alias("_w"))
+    return by_set.select(F.sha2(F.to_json("_cols"), 256).alias("_set"), "_w", "_cols")
+
+
 def shared_value_pairs(vc: DataFrame, block: int = 128) -> DataFrame:
     """Unordered pairs of columns sharing at least one non-NULL value.
 
     Returns left_table, left_col, right_table, right_col, n_shared,
-    left_distinct, right_distinct.  Pairs come from a salted self-join on the
-    value (see pairs_sharing), aggregated per pair with a map-side partial
-    count.
+    left_distinct, right_distinct.  Values are first grouped by the exact
+    set of columns holding them (see value_column_sets), so pairs are made
+    once per distinct set, weighted by its number of values, not once per
+    value.  Pairs within a set come from a salted self-join (see
+    pairs_sharing) and are summed per pair.
     """
-    sets = value_sets(vc)
-    pairs = pairs_sharing(sets, ["col_value"], KEY, block=block)
+    members = value_column_sets(vc).select("_set", "_w", F.explode("_cols").alias("_c")).select(
+        "_set", "_w", F.col("_c.table_name").alias("table_name"), F.col("_c.col_name").alias("col_name")
+    )
+    pairs = pairs_sharing(members, ["_set", "_w"], KEY, block=block)
     shared = pairs.groupBy("left_table_name", "left_col_name", "right_table_name", "right_col_name").agg(
-        F.count(F.lit(1)).alias("n_shared")
+        F.sum("_w").alias("n_shared")
     )
     sizes = set_sizes(vc)
     lsz = sizes.select(

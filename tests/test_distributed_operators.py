@@ -12,7 +12,7 @@ from column_atlas.operators.names import graded_match_names, path_edge_bound, so
 from column_atlas.operators.pairs import pairs_sharing
 from column_atlas.operators.ranges import similar_pairs
 from column_atlas.operators.ranking import rank_within
-from column_atlas.operators.values import rare_values
+from column_atlas.operators.values import rare_values, shared_value_pairs
 
 STATS = (
     "table_name string, col_name string, ordinal int, data_type string, kind string, row_count bigint, "
@@ -235,3 +235,30 @@ def test_graded_names_match_brute_force(spark):
     assert {(r["left_col"], r["right_col"]) for r in no_edges} == set(
         _brute_graded(left, right, senses, {}, 0.2)
     )
+
+
+def test_shared_value_pairs_match_brute_force(spark):
+    rng = random.Random(7)
+    cols = [("t1", "a"), ("t1", "b"), ("t2", "a"), ("t2", "c"), ("t3", "d"), ("t3", "e")]
+    held = {c: set() for c in cols}
+    for v in range(300):
+        for c in rng.sample(cols, rng.choice([1, 1, 2, 2, 3, 6])):
+            held[c].add(f"v{v}")
+    for c in cols:
+        held[c].add("everywhere")
+    rows = [(t, c, v, 1) for (t, c), vals in held.items() for v in vals]
+    rows += [(t, c, None, 5) for t, c in cols[:2]]
+    vc = spark.createDataFrame(rows, "table_name string, col_name string, col_value string, cnt bigint")
+    got = {
+        (r["left_table"], r["left_col"], r["right_table"], r["right_col"]): (
+            r["n_shared"], r["left_distinct"], r["right_distinct"]
+        )
+        for r in shared_value_pairs(vc, block=2).collect()
+    }
+    want = {}
+    for i, x in enumerate(cols):
+        for y in cols[i + 1 :]:
+            both = held[x] & held[y]
+            if both:
+                want[(*x, *y)] = (len(both), len(held[x]), len(held[y]))
+    assert got == want
