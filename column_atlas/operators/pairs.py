@@ -35,16 +35,26 @@ def pairs_sharing(
     block: int = 128,
     left_prefix: str = "left_",
     right_prefix: str = "right_",
+    size: str | None = None,
 ) -> DataFrame:
     """Distinct unordered pairs of items that share a key, left < right.
 
     ``df`` holds one row per (key, item); duplicates are removed first.  The
     output has the key columns and the item columns twice, prefixed.
+
+    A caller whose rows are already distinct per (key, item) and which knows
+    each key's number of items passes that column as ``size``; the
+    de-duplication and the count per key, a shuffle and a join, are then
+    skipped.
     """
-    rows = df.select(*key, *items).distinct()
-    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
+    if size is None:
+        rows = df.select(*key, *items).distinct()
+        sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
+        counted = rows.join(sizes, key)
+    else:
+        counted = df.select(*key, *items, F.col(size).alias("_m"))
     blocked = (
-        rows.join(sizes, key)
+        counted
         .withColumn("_s", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block))).cast("int"))
         .withColumn("_b", F.pmod(F.xxhash64(*items), F.col("_s").cast("long")).cast("int"))
     )

@@ -217,10 +217,17 @@ def shared_value_pairs(vc: DataFrame, block: int = 128) -> DataFrame:
     value.  Pairs within a set come from a salted self-join (see
     pairs_sharing) and are summed per pair.
     """
-    members = value_column_sets(vc).select("_set", "_w", F.explode("_cols").alias("_c")).select(
-        "_set", "_w", F.col("_c.table_name").alias("table_name"), F.col("_c.col_name").alias("col_name")
+    # Each set lists distinct columns, so its members are distinct and their number is its size.
+    members = value_column_sets(vc).select(
+        "_set", "_w", F.size("_cols").alias("_m"), F.explode("_cols").alias("_c")
+    ).select(
+        "_set",
+        "_w",
+        "_m",
+        F.col("_c.table_name").alias("table_name"),
+        F.col("_c.col_name").alias("col_name"),
     )
-    pairs = pairs_sharing(members, ["_set", "_w"], KEY, block=block)
+    pairs = pairs_sharing(members, ["_set", "_w"], KEY, block=block, size="_m")
     shared = pairs.groupBy("left_table_name", "left_col_name", "right_table_name", "right_col_name").agg(
         F.sum("_w").alias("n_shared")
     )

@@ -84,6 +84,15 @@ def test_pairs_sharing_splits_hot_groups(spark):
     assert got == want
 
 
+def test_pairs_sharing_with_known_group_sizes(spark):
+    groups = {"hot": [f"i{i:03d}" for i in range(40)], "cold": ["i001", "i002"], "one": ["i007"]}
+    rows = [(g, item, len(items)) for g, items in groups.items() for item in items]
+    df = spark.createDataFrame(rows, "g string, item string, m long")
+    got = sorted(tuple(r) for r in pairs_sharing(df, ["g"], ["item"], block=4, size="m").collect())
+    want = sorted({(g, a, b) for g, items in groups.items() for a in items for b in items if a < b})
+    assert got == want
+
+
 def test_rank_within_equals_row_number(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["a", "b", "c"]), rnd.randint(0, 50), f"v{i}") for i in range(400)]
