@@ -2,9 +2,9 @@
 
 * Distinct counts: HyperLogLog sketches (``hll_sketch_agg``) in one scan;
   columns whose estimate is small are then counted exactly.
-* Heavy hitters: Misra-Gries summaries of ``k`` counters, built per
-  partition with pandas and merged; every estimate is at most n/(k+1)
-  below the true count.
+* Heavy hitters: Misra-Gries summaries of ``k`` counters, folded batch by
+  batch in each task with pandas and merged; every estimate is at most
+  n/(k+1) below the true count.
 * Value-set similarity: bottom-k sketches (the k least 64-bit hashes of a
   column's distinct values); the Jaccard estimate of a pair is the share of
   the k least hashes of both sketches together that lie in both.
@@ -58,26 +58,38 @@ MG_SCHEMA = T.StructType(
 )
 
 
+def _shrink(counts: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Keep at most ``k`` counters per column: subtract each column's (k+1)-th largest count."""
+    out = []
+    for _, g in counts.groupby("col_name", sort=False):
+        if len(g) > k:
+            cut = int(g["c"].nlargest(k + 1).iloc[-1])
+            g = g[g["c"] > cut].assign(c=lambda x: x["c"] - cut)
+        out.append(g)
+    return pd.concat(out, ignore_index=True)
+
+
 def _misra_gries(k: int):
+    """Fold a partition's Arrow batches into one Misra-Gries summary of ``k`` counters per column.
+
+    Each batch is counted exactly, added to the running summary and shrunk
+    again, so a task holds one batch and k counters per column however large
+    its partition; merged summaries keep the n/(k+1) error bound.
+    """
+
     def reduce_partition(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        counts = pdf.groupby(["col_name", "col_value"], dropna=False).size().rename("c").reset_index()
-        out = []
-        for _, g in counts.groupby("col_name", sort=False):
-            g = g.sort_values("c", ascending=False, kind="stable")
-            cut = int(g["c"].iloc[k]) if len(g) > k else 0
-            kept = g[g["c"] > cut].copy()
-            kept["c"] = kept["c"] - cut
-            out.append(kept)
-        if out:
-            res = pd.concat(out, ignore_index=True)
-            res["col_value"] = res["col_value"].astype(object).where(res["col_value"].notna(), None)
-            yield res[["col_name", "col_value", "c"]].astype({"c": "int64"})
+        summary = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            counts = batch.groupby(["col_name", "col_value"], dropna=False).size().rename("c").reset_index()
+            if summary is not None:
+                both = pd.concat([summary, counts], ignore_index=True)
+                counts = both.groupby(["col_name", "col_value"], dropna=False)["c"].sum().reset_index()
+            summary = _shrink(counts, k)
+        if summary is not None and not summary.empty:
+            summary["col_value"] = summary["col_value"].astype(object).where(summary["col_value"].notna(), None)
+            yield summary[["col_name", "col_value", "c"]].astype({"c": "int64"})
 
     return reduce_partition
 
@@ -102,6 +114,7 @@ def heavy_hitters(df: DataFrame, table_name: str, share: float, k: int) -> DataF
     )
     local = long.mapInPandas(_misra_gries(k), MG_SCHEMA)
     merged = local.groupBy("col_name", "col_value").agg(F.sum("c").alias("c"))
+    # One column's window holds at most k counters per map task, whatever the number of rows.
     w = Window.partitionBy("col_name").orderBy(F.desc("c"))
     ranked = merged.withColumn("_r", F.row_number().over(w))
     cuts = ranked.where(F.col("_r") == k + 1).select("col_name", F.col("c").alias("_cut"))

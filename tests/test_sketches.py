@@ -62,3 +62,36 @@ def test_approx_joinable_bounds(spark, folder):
         j = exact.get(key, 0.0)
         assert j >= 0.4, key
         assert abs(est - j) <= 0.05, key
+
+
+def test_heavy_hitters_fold_small_batches(spark):
+    from collections import Counter
+
+    from column_atlas.operators.sketches import heavy_hitters
+
+    # Skewed values with NULLs, spread over several partitions and many small Arrow batches.
+    rows = []
+    for i in range(3000):
+        a = "hot" if i % 3 == 0 else ("warm" if i % 7 == 0 else (None if i % 11 == 0 else f"a{i % 97}"))
+        b = "x" if i % 2 == 0 else f"b{i}"
+        rows.append((a, b))
+    df = spark.createDataFrame(rows, "a string, b string").repartition(5)
+    k, share = 4, 0.1
+    n = len(rows)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        got = {(r["col_name"], r["col_value"]): r["est_cnt"] for r in heavy_hitters(df, "t", share, k).collect()}
+    finally:
+        spark.conf.set(key, old)
+    for col, idx in (("a", 0), ("b", 1)):
+        truth = Counter(r[idx] for r in rows)
+        for value, cnt in truth.items():
+            if cnt >= share * n:
+                assert (col, value) in got, (col, value)
+        for (c, value), est in got.items():
+            if c == col:
+                assert est <= truth[value]
+                assert truth[value] - est <= n / (k + 1)
+                assert est >= (share - 1 / (k + 1)) * n
