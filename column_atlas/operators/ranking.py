@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from column_atlas.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based row number of each row within its group, in ``order``.
@@ -14,14 +16,20 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
     rows locally; a small table of per-(partition, group) counts gives each
     piece its offset.  Ties in ``order`` are numbered in an arbitrary but
     fixed order, as row_number does.
+
+    The range bounds come from a sample, and the numbered rows are read
+    twice (for the counts and for the join), so they are checkpointed to the
+    session's checkpoint folder first: both reads then see the same pieces,
+    also when a task or executor is lost and rerun.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn(
         "_pid", F.spark_partition_id()
     )
     local_w = Window.partitionBy("_pid", *group).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint()
     pieces = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
