@@ -6,6 +6,7 @@ import numpy as np
 import xxhash
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_MERGING = 0.1  # weight of merging a list against looking sets up in it; above 0 fewer lists are set aside
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
@@ -54,21 +55,25 @@ def overlap_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if len(own) < need or need == 0:
             continue
         own = own[np.argsort(length[own], kind="stable")]
-        aside = min(need - 1, int(need / (0.0085 * np.log2(length[own[-1]]) + 1)))
+        aside = min(need - 1, int(need / (_MERGING * np.log2(length[own[-1]]) + 1)))
         short, long = own[: len(own) - aside], own[len(own) - aside :]
         many = length[short]
         at = np.arange(many.sum()) + np.repeat(begin[short] - np.cumsum(many) + many, many)
         seen = np.bincount(postings[at] % n, minlength=n)
         found = np.flatnonzero(seen >= need - aside)
-        found = found[(group[found] != group[q]) & (100 * size[found] >= percent * size[q]) & (percent * size[found] <= 100 * size[q])]
+        least = -(-percent * (size[q] + size[found]) // (100 + percent))  # shared shingles that make a link
+        found = found[(group[found] != group[q]) & (seen[found] + aside >= least) & (np.minimum(size[q], size[found]) >= least)]
         found = found[np.argsort(-seen[found], kind="stable")]
+        at_once = 1  # the best candidate often settles the others
         while len(found):
-            other, found = found[0], found[1:]
-            keys = long * n + other
+            others, found = found[:at_once], found[at_once:]
+            keys = (long * n)[:, None] + others
             place = np.minimum(np.searchsorted(postings, keys), len(postings) - 1)
-            shared = int(seen[other]) + int((postings[place] == keys).sum())
-            if 100 * shared >= percent * (int(size[q]) + int(size[other]) - shared):
-                low, high = sorted((group[q], group[other]))
-                group[group == high] = low
-                found = found[group[found] != low]
+            shared = seen[others] + (postings[place] == keys).sum(axis=0)
+            linked = others[100 * shared >= percent * (size[q] + size[others] - shared)]
+            if len(linked):
+                joined = np.append(group[linked], group[q])
+                group[np.isin(group, joined)] = joined.min()
+                found = found[group[found] != group[q]]
+            at_once = 256
     return group

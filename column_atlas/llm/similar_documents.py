@@ -15,12 +15,13 @@ from column_atlas.operators.graph import connected_components
 
 # A pair with Jaccard j shares each of the least hashes of its union with chance j.  With these
 # figures a pair at 0.8 is overlooked with a chance below one in a billion.
-_SKETCH = 48  # least shingle hashes kept of each set
-_SHARED = 16  # of which a similar pair has at least so many in common
-_ROUTES = 16  # least of them by which sets meet
-_LONG = 256  # lists above this many sets are only used for sets that have few others
+_SKETCH = 96  # least shingle hashes kept of each set
+_SHARED = 40  # of which a similar pair has at least so many in common
+_ROUTES = 20  # least of them by which sets meet
+_LONG = 256  # lists above this many sets are only used for sets at least half of whose hashes have such lists
 
-_BLOCK = 1000  # documents compared with each other in one task
+_BLOCK = 1000  # documents compared with each other at once
+_SETS_PER_TASK = 5000  # of which many short lists or small families make up one task's share
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -82,42 +83,62 @@ def components(edges: DataFrame) -> DataFrame:
     return connected_components(ends, edges).withColumnRenamed("id", "node")
 
 
+def sketch_groups(sketches: list[np.ndarray]) -> np.ndarray:
+    """For each sketch the least position in its group; groups join sketches with enough hashes in common."""
+    size = np.array([len(x) for x in sketches])
+    need = -(-size * _SHARED // _SKETCH)
+    if len(sketches) == 2:
+        alike = len(np.intersect1d(*sketches)) >= need.min()
+        return np.array([0, 0 if alike else 1])
+    _, token = np.unique(np.concatenate(sketches), return_inverse=True)
+    held = np.zeros((len(sketches), token.max() + 1), np.float32)
+    held[np.repeat(np.arange(len(sketches)), size), token] = 1
+    close = held @ held.T >= np.minimum(need, need[:, None])
+    group = np.arange(len(sketches))
+    for row in close:
+        joined = group[row]
+        if (joined != joined[0]).any():
+            group[np.isin(group, joined)] = joined.min()
+    return group
+
+
 def families(distinct: DataFrame) -> DataFrame:
     """``node, family`` of sets that may have a partner; similar sets are always in one family."""
     postings = distinct.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("first")).where("sets > 1")
     met = saved(postings.join(lists, "token"), "shared-shingles")
-    crowded = met.groupBy("node").agg(
-        (F.sum(F.when(F.col("sets") > _LONG, 1).otherwise(0)) * 4 > F.first("held")).alias("crowded")
-    )
+    long = F.sum(F.when(F.col("sets") > _LONG, 1).otherwise(0)) / F.first("held")
+    crowded = met.groupBy("node").agg(long.alias("long"))
     # Sets with enough short lists leave the long ones aside: a similar pair then still meets in a short one.
-    open_ = met.join(crowded, "node").where((F.col("sets") <= _LONG) | F.col("crowded"))
+    open_ = met.join(crowded, "node").where((F.col("sets") <= _LONG) | (F.col("long") >= 0.5))
     by_long = open_.where(F.col("sets") > _LONG).select(F.col("node").alias("src"), F.col("first").alias("dst"))
-    routes = (
+    routes = F.when(F.max("long") > 0.25, F.lit(_SKETCH)).otherwise(F.lit(_ROUTES))
+    high_halves = F.transform("sketch", lambda token: F.shiftright(token, 32).cast("int"))
+    routed = saved(
         open_.where(F.col("sets") <= _LONG)
         .groupBy("node")
-        .agg(F.slice(F.sort_array(F.collect_list("token")), 1, _ROUTES).alias("tokens"))
-        .join(distinct.select("node", "sketch"), "node")
+        .agg(F.slice(F.sort_array(F.collect_list("token")), F.lit(1), routes).alias("tokens")),
+        "routes",
+    )
+    shares = routed.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    placed = (
+        routed.join(distinct.select("node", high_halves.alias("sketch")), "node")
         .select("node", "sketch", F.explode("tokens").alias("token"))
+        .withColumn("share", F.pmod(F.hash("token"), F.lit(shares // _SETS_PER_TASK + 1)))
     )
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        node, group = rows["node"].to_numpy(), np.arange(len(rows))
-        if len(rows) > 1:
-            sketches = [np.asarray(x) for x in rows["sketch"]]
-            need = np.array([min(_SHARED, -(-len(x) * 4 // 5)) for x in sketches])
-            _, token = np.unique(np.concatenate(sketches), return_inverse=True)
-            held = np.zeros((len(rows), token.max() + 1), np.float32)
-            held[np.repeat(np.arange(len(rows)), [len(x) for x in sketches]), token] = 1
-            close = held @ held.T >= np.minimum(need, need[:, None])
-            for i in range(len(rows)):
-                joined = group[close[i]]
-                if (joined != joined[0]).any():
-                    group[np.isin(group, joined)] = joined.min()
-        return pd.DataFrame({"src": node, "dst": node[group]})
-
-    by_short = routes.groupBy("token").applyInPandas(lambda rows: meet(rows), "src long, dst long")
+        rows = rows.sort_values(["token", "node"], ignore_index=True)
+        node, token, sketch = rows["node"].to_numpy(), rows["token"].to_numpy(), rows["sketch"].to_numpy()
+        towards = node.copy()
+        cuts = [0, *(np.flatnonzero(token[1:] != token[:-1]) + 1), len(token)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end - begin > 1:
+                towards[begin:end] = node[begin:end][sketch_groups(list(sketch[begin:end]))]
+        moved = towards != node
+        return pd.DataFrame({"src": node[moved], "dst": towards[moved]}).drop_duplicates()
+
+    by_short = placed.groupBy("share").applyInPandas(meet, "src long, dst long")
     edges = saved(by_short.union(by_long).where("src != dst").distinct(), "family-edges")
     return components(edges).withColumnRenamed("component", "family")
 
@@ -126,26 +147,35 @@ def compare_families(texts: DataFrame, members: DataFrame, percent: int, words:
     """Edges ``src, dst`` that join exactly the similar sets of each family."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        sets, nodes = [], []
-        for row in rows.itertuples():
-            found = shingle_set(row.text, words)
-            # Texts that share a doc_id are told apart by their sets; repeated rows count once.
-            if (not nodes or nodes[-1] != row.node) and set_marks(found) == (row.mark, row.mark2):
-                sets.append(found)
-                nodes.append(row.node)
-        nodes = np.array(nodes, np.int64)
-        group = overlap_groups(sets, percent) if len(sets) > 1 else np.arange(len(sets))
-        return pd.DataFrame({"src": nodes, "dst": nodes[group]})
+        rows = rows.sort_values(["family", "block", "against", "node"])
+        found = []
+        for _, together in rows.groupby(["family", "block", "against"], sort=False):
+            sets, nodes = [], []
+            for row in together.itertuples():
+                own = shingle_set(row.text, words)
+                # Texts that share a doc_id are told apart by their sets; repeated rows count once.
+                if (not nodes or nodes[-1] != row.node) and set_marks(own) == (row.mark, row.mark2):
+                    sets.append(own)
+                    nodes.append(row.node)
+            if len(sets) > 1:
+                group = overlap_groups(sets, percent)
+                found += [(nodes[i], nodes[g]) for i, g in enumerate(group) if g != i]
+        return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     def links(placed: DataFrame, label: str) -> DataFrame:
         held = texts.join(placed, texts["doc_id"].eqNullSafe(placed["least"])).drop("doc_id", "least")
-        found = held.groupBy("family", "block", "against").applyInPandas(lambda rows: compare(rows), "src long, dst long")
-        return saved(found.where("src != dst").distinct(), label)
+        found = held.groupBy("share", "block", "against").applyInPandas(compare, "src long, dst long")
+        return saved(found.distinct(), label)
 
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    shares = members.count() // _BLOCK + 1
+    # Small families share a task; a large one has tasks of its own.
+    share = F.when(F.col("blocks") > 1, -F.col("family") - 1).otherwise(F.pmod(F.hash("family"), F.lit(shares)))
     dealt = saved(
-        members.join(sizes, "family").withColumn("block", F.pmod(F.hash("mark"), F.col("blocks"))), "family-blocks"
+        members.join(sizes, "family").withColumns(
+            {"share": share, "block": F.pmod(F.hash("mark"), F.col("blocks"))}
+        ),
+        "family-blocks",
     )
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array("block")

@@ -38,7 +38,7 @@ def with_running_total(df: DataFrame, order: list[str], amount: str, out: str) -
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.withColumn("_within", F.coalesce(F.sum(amount).over(within), F.lit(0)))
-        .join(before, "_range")
+        .join(F.broadcast(before), "_range")  # one row for each range
         .withColumn(out, F.col("_before") + F.col("_within"))
         .drop("_range", "_before", "_within")
     )

@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("n"))
         .select("part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("before"))
     )
-    return rows.join(before, "part").select(
+    return rows.join(F.broadcast(before), "part").select(  # one row for each file
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 

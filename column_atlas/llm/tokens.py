@@ -16,6 +16,18 @@ _VISIBLE = "[\\S\x1c-\x1f]"
 _PIECES = re.compile(f"{_SPACE}*{_VISIBLE}+|{_SPACE}+")
 
 
+# The vocabulary writes bytes as visible signs: most stand for themselves, the others follow from U+0100.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE_BYTES)}
+
+_MARKS = ".,;:!?*$%&#+-=/|()[]{}<>"  # never part of a unit that holds letters
+
+
+def is_latin_word(text: str) -> bool:
+    """Whether the text is one run of Latin letters, a single unit for the vocabulary."""
+    return text.isalpha() and (text.isascii() or max(text) < "\u0250")
+
+
 class PieceIds(dict):
     """Ids, as little-endian bytes, of text pieces met so far.
 
@@ -35,12 +47,18 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece[1:] if piece[0] == " " else piece
-        if word.isascii() and word.isalpha():
-            # One run of letters is one unit of the vocabulary; its space is written as U+0120.
-            ids = [t.id for t in self.model.tokenize(piece.replace(" ", "Ġ"))]
-        elif word[-1] in ".,;:!?" and word[:-1].isascii() and word[:-1].isalpha():
-            found = self[piece[:-1]] + self[piece[-1]]
-            self[piece] = found
+        head = piece.rstrip(_MARKS)
+        if is_latin_word(word):
+            if piece.isascii():
+                signs = piece.replace(" ", _BYTE_SIGNS[32])
+            else:
+                signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = [token.id for token in self.model.tokenize(signs)]
+        elif piece[0] == "\n" and is_latin_word(piece[1:2]):
+            found = self[piece] = self["\n"] + self[piece[1:]]
+            return found
+        elif head != piece and is_latin_word(head[1:] if head[:1] == " " else head):
+            found = self[piece] = self[head] + self[piece[len(head) :]]
             return found
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
