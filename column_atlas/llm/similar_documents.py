@@ -17,8 +17,9 @@ from column_atlas.operators.graph import connected_components
 # figures a pair at 0.8 is overlooked with a chance below one in a billion.
 _SKETCH = 96  # least shingle hashes kept of each set
 _SHARED = 40  # of which a similar pair has at least so many in common
-_ROUTES = 20  # least of them by which sets meet
-_LONG = 256  # lists above this many sets are only used for sets at least half of whose hashes have such lists
+_MEETING = 48  # least hashes by which sets can meet
+_ROUTES = 20  # of these, the least that are used
+_LONG = 256  # lists above this many sets are only used for sets a third of whose hashes have such lists
 
 _BLOCK = 1000  # documents compared with each other at once
 _SETS_PER_TASK = 5000  # of which many short lists or small families make up one task's share
@@ -104,22 +105,30 @@ def sketch_groups(sketches: list[np.ndarray]) -> np.ndarray:
 
 def families(distinct: DataFrame) -> DataFrame:
     """``node, family`` of sets that may have a partner; similar sets are always in one family."""
-    postings = distinct.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("token"))
+    held = F.slice("sketch", 1, _MEETING)
+    postings = distinct.select("node", F.size(held).alias("held"), F.explode(held).alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("first")).where("sets > 1")
-    met = saved(postings.join(lists, "token"), "shared-shingles")
-    long = F.sum(F.when(F.col("sets") > _LONG, 1).otherwise(0)) / F.first("held")
-    crowded = met.groupBy("node").agg(long.alias("long"))
+    met = (
+        postings.join(lists, "token")
+        .groupBy("node")
+        .agg(F.first("held").alias("held"), F.sort_array(F.collect_list(F.struct("token", "sets", "first"))).alias("lists"))
+    )
     # Sets with enough short lists leave the long ones aside: a similar pair then still meets in a short one.
-    open_ = met.join(crowded, "node").where((F.col("sets") <= _LONG) | (F.col("long") >= 0.5))
-    by_long = open_.where(F.col("sets") > _LONG).select(F.col("node").alias("src"), F.col("first").alias("dst"))
-    routes = F.when(F.max("long") > 0.25, F.lit(_SKETCH)).otherwise(F.lit(_ROUTES))
-    high_halves = F.transform("sketch", lambda token: F.shiftright(token, 32).cast("int"))
     routed = saved(
-        open_.where(F.col("sets") <= _LONG)
-        .groupBy("node")
-        .agg(F.slice(F.sort_array(F.collect_list("token")), F.lit(1), routes).alias("tokens")),
+        met.select(
+            "node",
+            F.expr(f"slice(filter(lists, l -> l.sets <= {_LONG}), 1, {_ROUTES}).token").alias("tokens"),
+            F.expr(f"filter(lists, l -> l.sets > {_LONG})").alias("long"),
+            "held",
+        ).select(
+            "node",
+            "tokens",
+            F.expr(f"if(size(long) * 3 >= held, array_distinct(slice(long, 1, {_ROUTES}).first), array())").alias("firsts"),
+        ),
         "routes",
     )
+    by_long = routed.select(F.col("node").alias("src"), F.explode("firsts").alias("dst"))
+    high_halves = F.transform("sketch", lambda token: F.shiftright(token, 32).cast("int"))
     shares = routed.agg(F.sum(F.size("tokens"))).first()[0] or 0
     placed = (
         routed.join(distinct.select("node", high_halves.alias("sketch")), "node")
@@ -162,9 +171,12 @@ def compare_families(texts: DataFrame, members: DataFrame, percent: int, words:
                 found += [(nodes[i], nodes[g]) for i, g in enumerate(group) if g != i]
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
+    owners = members.select(F.col("least").alias("owner"), F.col("node").alias("of"))
+    held = saved(texts.join(owners, F.col("doc_id").eqNullSafe(F.col("owner"))).select("of", "text"), "family-texts")
+
     def links(placed: DataFrame, label: str) -> DataFrame:
-        held = texts.join(placed, texts["doc_id"].eqNullSafe(placed["least"])).drop("doc_id", "least")
-        found = held.groupBy("share", "block", "against").applyInPandas(compare, "src long, dst long")
+        found = placed.join(held, F.col("node") == F.col("of")).drop("of", "least")
+        found = found.groupBy("share", "block", "against").applyInPandas(compare, "src long, dst long")
         return saved(found.distinct(), label)
 
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
@@ -201,7 +213,8 @@ def compare_families(texts: DataFrame, members: DataFrame, percent: int, words:
 def keep_one(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the least doc_id.
 
-    Repeated rows count as one document.  Texts without words all stay.
+    Repeated rows count as one document, and texts without words all stay.
+    Different texts under one doc_id, or under none, stay or go together.
     """
     found = near_duplicates(docs, percent, words)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()

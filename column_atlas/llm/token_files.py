@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from column_atlas.llm.tokens import piece_ids
 
@@ -75,13 +76,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def bytes_crc32(ids: pd.Series, width: pd.Series) -> pd.Series:
     """The same checksum for ids held as little-endian bytes of ``width`` each."""
     return pd.Series(
