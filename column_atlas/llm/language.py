@@ -78,7 +78,7 @@ def train(
     unusual texts of a known language pass.  Null labels and texts are left out.
     """
     known = rows.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    sample = thin(known, rows_per_language)
+    sample = thin(known, rows_per_language, "text").select("text", "label")
 
     def spread(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         held = sum((ngram_counts(text) > 0).astype(np.int64) for text in texts["text"])

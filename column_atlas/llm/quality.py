@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from column_atlas.llm.sampling import labelled_rows, thin
+from column_atlas.llm.sampling import labelled_rows, labelled_sample
 
 _BUCKETS = 1 << 16
 
@@ -120,10 +120,8 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> Qua
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).
     """
-    rows = labelled_rows(docs, labels)
-    ratios = log_count_ratios(rows)
-    sample = thin(rows, rows_per_label).toPandas()
-    sample = sample.sample(frac=1, random_state=7) if sample.empty else sample.sort_values("text", na_position="first")
+    ratios = log_count_ratios(labelled_rows(docs, labels))
+    sample = labelled_sample(docs, labels, rows_per_label)
     return fit(sample["text"].tolist(), sample["label"].to_numpy(), ratios)
 
 

@@ -148,7 +148,16 @@ def families(distinct: DataFrame) -> DataFrame:
         return pd.DataFrame({"src": node[moved], "dst": towards[moved]}).drop_duplicates()
 
     by_short = placed.groupBy("share").applyInPandas(meet, "src long, dst long")
-    edges = saved(by_short.union(by_long).where("src != dst").distinct(), "family-edges")
+    # One edge for each set, and one between the ends that its edges would have had: these repeat and fall together.
+    ends = by_short.union(by_long).where("src != dst").groupBy("src").agg(
+        F.min("dst").alias("least"), F.collect_set("dst").alias("ends")
+    )
+    edges = saved(
+        ends.select(F.explode(F.array_union("ends", F.array("src"))).alias("src"), F.col("least").alias("dst"))
+        .where("src != dst")
+        .distinct(),
+        "family-edges",
+    )
     return components(edges).withColumnRenamed("component", "family")
 
 
