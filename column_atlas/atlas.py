@@ -64,6 +64,7 @@ class Atlas:
         self.spark = spark
         self.store = ProfileStore(spark, root) if root else None
         self._tables: dict[str, _Table] = {}
+        self._looked_up: dict[str, _Table] = {}
 
     # -- collection ---------------------------------------------------------
 
@@ -95,9 +96,14 @@ class Atlas:
 
         Tables whose finished profile is already saved are not read again,
         so a run that stopped part-way resumes where it left off.  Returns
-        the names registered.
+        the names registered.  Of a name given twice the last table counts.
+
+        Each table is also a temporary SQL view under its name.
         """
-        items = [(check_table_name(n), clean_columns(df)) for n, df in tables]
+        items = list({check_table_name(n): clean_columns(df) for n, df in tables}.items())
+        self._looked_up.clear()
+        for name, df in items:
+            df.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
         if self.store is None:
             for name, df in items:
                 self._tables[name] = _Table(name, tuple(describe_columns(df.schema)), frame=df)
@@ -109,9 +115,9 @@ class Atlas:
             ids = self.store.write(plans)
             for name, cols, _, _ in plans:
                 saved[name] = StoredProfile(name, ids[name], tuple(cols))
-        for name, _ in items:
+        for name, df in items:
             prof = saved[name]
-            self._tables[name] = _Table(name, prof.columns, profile=prof)
+            self._tables[name] = _Table(name, prof.columns, frame=df, profile=prof)
         return [n for n, _ in items]
 
     def attach(self, names: Iterable[str]) -> DataFrame:
@@ -148,13 +154,22 @@ class Atlas:
         return [self._tables[t] for t in tables if t in self._tables]
 
     def column_info(self, table: str, col: str) -> ColumnInfo | None:
-        t = self._tables.get(table)
+        t = self._tables.get(table) or self._looked_up.get(table)
         return t.column(col) if t else None
 
+    def _look_up(self, keys: list[tuple[str, str]]) -> None:
+        """Find referenced tables that are saved but not part of the collection, in one job."""
+        missing = {t for t, _ in keys} - self._tables.keys() - self._looked_up.keys()
+        if missing and self.store is not None:
+            for name, prof in self.store.lookup(sorted(missing)).items():
+                self._looked_up[name] = _Table(name, prof.columns, profile=prof)
+
     def known(self, refs, kinds=None) -> list[tuple[str, str]]:
-        """The distinct references that name a column of the given kinds."""
+        """The distinct references that name a column of the given kinds, in the collection or the store."""
         out = []
-        for t, c in parse_refs(refs):
+        keys = parse_refs(refs)
+        self._look_up(keys)
+        for t, c in keys:
             info = self.column_info(t, c)
             if info is not None and (kinds is None or info.kind in kinds):
                 out.append((t, c))
@@ -199,6 +214,9 @@ class Atlas:
         if refs is None:
             return [(t, None) for t in chosen]
         keys = parse_refs(refs)
+        if tables is None:
+            self._look_up(keys)
+            chosen += [t for name, t in self._looked_up.items() if name not in self._tables]
         scope = []
         for t in chosen:
             cols = [c for tt, c in keys if tt == t.name and t.column(c) is not None]
@@ -216,7 +234,7 @@ class Atlas:
         lazy = []
         saved = []
         for t, cols in scope:
-            if t.frame is not None:
+            if t.profile is None:
                 if kinds is not None:
                     keep = [c.col_name for c in t.columns if c.kind in kinds]
                     cols = keep if cols is None else [c for c in cols if c in keep]
@@ -250,7 +268,7 @@ class Atlas:
         lazy = []
         saved = []
         for t, cols in scope:
-            if t.frame is not None:
+            if t.profile is None:
                 lazy.append(value_counts_plan(t.frame, t.name, cols))
             else:
                 saved.append(t.profile)
@@ -374,8 +392,13 @@ class Atlas:
     def match_categories(self, refs, dictionary_refs) -> DataFrame:
         keys = self._string_refs(refs)
         dict_keys = self._string_refs(dictionary_refs)
-        dict_vc = self.value_counts(dict_keys).select(F.col("col_name").alias("category"), "col_value")
-        names = [c for _, c in dict_keys]
+        cols = [c for _, c in dict_keys]
+        # Dictionaries of one column name are told apart by their table.
+        names = [c if cols.count(c) == 1 else f"{t}^{c}" for t, c in dict_keys]
+        category = F.when(F.col("col_name").isin([c for c in cols if cols.count(c) > 1]), F.concat_ws("^", *KEY))
+        dict_vc = self.value_counts(dict_keys).select(
+            category.otherwise(F.col("col_name")).alias("category"), "col_value"
+        )
         if not names:
             return value_ops.match_categories(
                 self.value_counts([]), self.targets([]), dict_vc, ["_"]

@@ -156,7 +156,10 @@ def path_edge_bound(threshold: float) -> int:
     """The most edges a path may have and still score above ``threshold``.
 
     Path similarity is 1 / (1 + edges); -1 when no path can score above it.
+    Every path scores above 0, so the threshold must do so too.
     """
+    if not threshold > 0:
+        raise ValueError("the threshold must be above 0")
     edges = -1
     while 1.0 / (edges + 2) > threshold:
         edges += 1

@@ -1,7 +1,7 @@
 """Approximate profiles for very large columns, with stated error bounds.
 
-* Distinct counts: HyperLogLog sketches (``hll_sketch_agg``) in one scan;
-  columns whose estimate is small are then counted exactly.
+* Distinct counts: theta sketches (``theta_sketch_agg``) in one scan, exact
+  until a column has more distinct values than the sketch keeps.
 * Heavy hitters: Misra-Gries summaries of ``k`` counters, folded batch by
   batch in each task with pandas and merged; every estimate is at most
   n/(k+1) below the true count.
@@ -23,11 +23,11 @@ from column_atlas.schema import KEY, quote
 
 
 def approx_distinct(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:
-    """HyperLogLog distinct estimate and NULL presence of each string column.
+    """Distinct estimate and NULL presence of each string column.
 
-    Uses Spark's DataSketches HLL aggregate with 2^lg_k buckets (relative
-    standard error about 1.04 / 2^(lg_k/2), 0.8% at 14); small columns stay
-    in its exact list mode.  One scan of the table; the sketches are
+    A theta sketch keeps the 2^lg_k least hashes: below that many distinct
+    values it counts exactly, above it the relative standard error is about
+    1 / 2^(lg_k/2), 0.8% at 14.  One scan of the table; sketches are
     mergeable, so partial results combine before the single shuffle.
     """
     cols = string_columns(df)
@@ -38,7 +38,7 @@ def approx_distinct(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame
     aggs = ["count(1) AS __rows"]
     for i, c in enumerate(cols):
         aggs += [
-            f"hll_sketch_estimate(hll_sketch_agg({quote(c)}, {int(lg_k)})) AS __d{i}",
+            f"theta_sketch_estimate(theta_sketch_agg(if({quote(c)} IS NULL, NULL, xxhash64({quote(c)})), {int(lg_k)})) AS __d{i}",
             f"count({quote(c)}) AS __n{i}",
         ]
     rows = ", ".join(

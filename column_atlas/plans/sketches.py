@@ -2,44 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from column_atlas.operators.sketches import approx_distinct, heavy_hitters, sketch_jaccard
 from column_atlas.plans.common import CITY_TABLES, collection
-from column_atlas.session import checkpoint_root
-
-# Columns whose HyperLogLog estimate is at most this are counted exactly.
-EXACT_BELOW = 1000
 
 
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct non-NULL values of every string column; small columns exact.
+    """Estimated distinct non-NULL values of every string column, exact up to 16384 values.
 
-    One HyperLogLog pass per table (relative error about 0.8%); columns
-    estimated at or below EXACT_BELOW values are then counted exactly from
-    their value counts, which are small for those columns.
+    One scan of each table; the relative error of larger columns is about 0.8%.
     """
-    checkpoint_root(spark)
     atlas = collection(spark, folder, CITY_TABLES)
-    est = None
-    for name in atlas.tables:
-        part = approx_distinct(atlas.frame(name), name, 14)
-        est = part if est is None else est.unionByName(part)
-    est = est.checkpoint()
-    small = [(r["table_name"], r["col_name"]) for r in est.where(F.col("approx_distinct") <= EXACT_BELOW).collect()]
-    exact = (
-        atlas.value_counts(small)
-        .where(F.col("col_value").isNotNull())
-        .groupBy("table_name", "col_name")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["table_name", "col_name"], "left").select(
-        "table_name",
-        "col_name",
-        F.coalesce(F.col("exact"), F.col("approx_distinct")).cast("double").alias("approx_distinct"),
-        "has_null",
-    )
+    found = reduce(DataFrame.unionByName, (approx_distinct(atlas.frame(name), name, 14) for name in atlas.tables))
+    return found.withColumn("approx_distinct", F.col("approx_distinct").cast("double"))
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
