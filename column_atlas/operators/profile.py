@@ -67,14 +67,17 @@ def stats_parts(
         nan = "CAST(0 AS BIGINT)"
         num_min = num_max = "CAST(NULL AS DOUBLE)"
         time_min = time_max = "CAST(NULL AS TIMESTAMP_NTZ)"
+        one_number = "NULL"
         if kind == NUMERIC:
-            value = f"CAST({c} AS DOUBLE)"
+            value = c
             if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
                 aggs.append(f"count_if(isnan({c})) AS __nan{i}")
                 nan = f"__nan{i}"
-                value = f"CASE WHEN NOT isnan({c}) THEN {value} END"
+                value = f"CASE WHEN NOT isnan({c}) THEN {c} END"
             aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
             num_min, num_max = f"__lo{i}", f"__hi{i}"
+            # Compared in the column's own type: neighbouring large integers can be one double.
+            one_number = f"__lo{i} <=> __hi{i}"
         elif kind == BOOLEAN:
             value = f"CAST({c} AS DOUBLE)"
             aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
@@ -96,7 +99,8 @@ def stats_parts(
             f"'num_min', CAST({num_min} AS DOUBLE), "
             f"'num_max', CAST({num_max} AS DOUBLE), "
             f"'time_min', CAST({time_min} AS TIMESTAMP_NTZ), "
-            f"'time_max', CAST({time_max} AS TIMESTAMP_NTZ))"
+            f"'time_max', CAST({time_max} AS TIMESTAMP_NTZ), "
+            f"'one_number', CAST({one_number} AS BOOLEAN))"
         )
     return aggs, "inline(array(" + ", ".join(rows) + "))"
 

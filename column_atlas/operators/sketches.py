@@ -135,12 +135,19 @@ def heavy_hitters(df: DataFrame, table_name: str, share: float, k: int) -> DataF
 def bottom_k_sketches(vc: DataFrame, k: int) -> DataFrame:
     """Per column: the k least xxhash64 values of its distinct non-NULL values, and its size.
 
-    The row_number filter lets Spark keep only k hashes per column in each
-    partition before the shuffle.
+    Hashes are spread evenly, so the k least lie in the first few of 65536
+    equal slices of their range.  Slices are counted first, and only hashes up
+    to the slice that completes k are ranked: about k of them, and one in
+    65536 of the others, whatever the column's size.
     """
     hashed = vc.where(F.col("col_value").isNotNull()).select(*KEY, F.xxhash64("col_value").alias("h")).distinct()
+    hashed = hashed.withColumn("slice", F.shiftright("h", 48))
+    earlier = Window.partitionBy(*KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    counted = hashed.groupBy(*KEY, "slice").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    last = counted.where(F.col("before") < k).groupBy(*KEY).agg(F.max("slice").alias("last"))
     w = Window.partitionBy(*KEY).orderBy("h")
-    least = hashed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    least = hashed.join(last, KEY).where(F.col("slice") <= F.col("last"))
+    least = least.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return least.select(*KEY, "h")
 
 

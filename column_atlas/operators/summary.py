@@ -45,7 +45,7 @@ def string_cardinality(vc: DataFrame) -> DataFrame:
 def constant_columns(stats: DataFrame, vc: DataFrame) -> DataFrame:
     """Scalar columns whose non-NULL values are all equal or absent.
 
-    Strings use their exact distinct values.  Numbers use the stored bounds;
+    Strings use their exact distinct values.  Numbers compare in their own type;
     NaN is a value of its own, so a column holding a number and NaN is not
     constant, while one holding only NaN is.  Times compare to the microsecond.
     """
@@ -55,7 +55,7 @@ def constant_columns(stats: DataFrame, vc: DataFrame) -> DataFrame:
     string_const = (kind == STRING) & (F.coalesce("non_null_distinct", F.lit(0)) <= 1)
     num_const = kind.isin(NUMERIC, BOOLEAN) & (
         F.col("num_min").isNull()
-        | ((F.col("num_min") == F.col("num_max")) & (F.col("nan_count") == 0))
+        | (F.coalesce("one_number", F.col("num_min") == F.col("num_max")) & (F.col("nan_count") == 0))
     )
     time_const = (kind == TIME) & (
         F.col("time_min").isNull() | (F.col("time_min") == F.col("time_max"))
@@ -87,8 +87,9 @@ def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Exact distinct non-NULL values of every scalar column of one table.
 
     Values are compared through their string form, which is one-to-one for
-    every scalar type once -0.0 is read as 0.0 (they are equal numbers); NaN
-    is one value.  One scan, one unpivot and two grouped counts with
+    every scalar type once -0.0 is read as 0.0 (they are equal numbers) and
+    instants are read as microseconds (clock times repeat when summer time
+    ends); NaN is one value.  One scan, one unpivot and two grouped counts with
     partial aggregation.
     """
     fields = [f for f in df.schema.fields if kind_of(f.dataType) in SCALAR_KINDS]
@@ -100,6 +101,8 @@ def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
         c = quote(f.name)
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING) AS {c}"
+        if isinstance(f.dataType, T.TimestampType):
+            return f"CAST(unix_micros({c}) AS STRING) AS {c}"
         return f"CAST({c} AS STRING) AS {c}"
 
     narrow = df.selectExpr(*[as_text(f) for f in fields])

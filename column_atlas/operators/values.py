@@ -266,15 +266,34 @@ def joinable_columns(vc: DataFrame) -> DataFrame:
 
 
 def duplicate_columns(vc: DataFrame) -> DataFrame:
-    """Pairs of columns whose non-empty distinct value sets are equal."""
-    return (
-        shared_value_pairs(vc)
-        .where(
-            (F.col("n_shared") == F.col("left_distinct"))
-            & (F.col("n_shared") == F.col("right_distinct"))
-        )
-        .select(
-            "left_table", "left_col", "right_table", "right_col",
-            F.col("n_shared").alias("n_values"),
-        )
+    """Pairs of columns whose non-empty distinct value sets are equal.
+
+    Columns are first grouped by a signature of their value set, so columns
+    that merely overlap are never paired.  Within a group each column's values
+    are then compared with those of the group's first column, and only columns
+    that hold exactly the same values are paired.
+    """
+    hashes = [F.xxhash64("col_value"), F.xxhash64(F.lit(1), "col_value")]
+    signs = value_sets(vc).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_values"), *[F.bit_xor(h).alias(f"_x{i}") for i, h in enumerate(hashes)]
+    )
+    firsts = signs.groupBy("n_values", "_x0", "_x1").agg(
+        F.min(F.struct(*KEY)).alias("_first"), F.count(F.lit(1)).alias("_columns")
+    )
+    # One row per column: their number does not depend on the tables' rows.
+    alike = signs.join(firsts.where("_columns > 1"), ["n_values", "_x0", "_x1"]).select(*KEY, "n_values", "_first")
+    held = value_sets(vc).join(alike, KEY)
+    wanted = held.where(F.struct(*KEY) == F.col("_first")).select("_first", "col_value")
+    equal = (
+        held.join(wanted, ["_first", "col_value"])
+        .groupBy(*KEY, "_first", "n_values")
+        .agg(F.count(F.lit(1)).alias("_same"))
+        .where(F.col("_same") == F.col("n_values"))
+    )
+    return pairs_sharing(equal, ["_first", "n_values"], KEY).select(
+        F.col("left_table_name").alias("left_table"),
+        F.col("left_col_name").alias("left_col"),
+        F.col("right_table_name").alias("right_table"),
+        F.col("right_col_name").alias("right_col"),
+        "n_values",
     )

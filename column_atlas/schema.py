@@ -53,10 +53,11 @@ STATS_SCHEMA = T.StructType(
         T.StructField("num_max", T.DoubleType(), True),
         T.StructField("time_min", T.TimestampNTZType(), True),
         T.StructField("time_max", T.TimestampNTZType(), True),
+        T.StructField("one_number", T.BooleanType(), True),
     ]
 )
 
-# The statistics a caller sees; nan_count is kept for the constant-column test.
+# The statistics a caller sees; nan_count and one_number are kept for the constant-column test.
 STATS_COLUMNS = [
     "table_name", "col_name", "ordinal", "data_type", "kind", "row_count",
     "null_count", "num_min", "num_max", "time_min", "time_max",

@@ -11,14 +11,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    A cluster names a shared folder here.  Only when none is set, as in a
-    local test session, a fresh local folder is created and set.
+    A cluster names a shared folder here, and a session on one without it is
+    refused: executors would not see the driver's local folders.  A session in
+    local mode without it gets a fresh local folder.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if not found:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             found = tempfile.mkdtemp(prefix="column-atlas-")
         sc.setCheckpointDir(found)
         found = sc.getCheckpointDir() or found

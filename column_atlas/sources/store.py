@@ -48,6 +48,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("written_at", T.TimestampNTZType(), False),
         T.StructField("n_columns", T.IntegerType(), False),
         T.StructField("columns", T.ArrayType(_COLUMN_STRUCT), False),
+        T.StructField("version", T.LongType(), True),
     ]
 )
 
@@ -110,6 +111,8 @@ class ProfileStore:
             values.write.mode("append").partitionBy("table_name", "profile_id").parquet(self.values_path)
         stats = tagged([p[2] for p in profiles])
         stats.write.mode("append").partitionBy("table_name", "profile_id").parquet(self.stats_path)
+        found = self.manifest().where(F.col("table_name").isin(list(ids))).select("table_name", "version").collect()
+        versions = {r["table_name"]: r["version"] or 0 for r in found}
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [
             (
@@ -118,6 +121,7 @@ class ProfileStore:
                 now,
                 len(cols),
                 [(c.col_name, c.ordinal, c.data_type, c.kind) for c in cols],
+                versions.get(name, 0) + 1,
             )
             for name, cols, _, _ in profiles
         ]
@@ -137,12 +141,16 @@ class ProfileStore:
             raise
 
     def manifest(self) -> DataFrame:
-        """Latest finished profile of each saved table (one row per table)."""
+        """Latest finished profile of each saved table (one row per table).
+
+        The highest version counts, so writers' clocks need not agree; times
+        only decide between writers that saved one version at once.
+        """
         df = self._read(self.manifest_path, MANIFEST_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         latest = df.groupBy("table_name").agg(
-            F.max_by(F.struct(*[c for c in MANIFEST_SCHEMA.names if c != "table_name"]), "written_at").alias("m")
+            F.max_by(F.struct(*[c for c in MANIFEST_SCHEMA.names if c != "table_name"]), F.struct(F.coalesce("version", F.lit(0)), "written_at")).alias("m")
         )
         return latest.select("table_name", "m.*")
 
