@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from column_atlas.llm.storage import likely_owners
+
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """``doc_id, label`` of documents with one label; null or contradicting labels are left out."""
@@ -19,8 +21,14 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label`` of all documents that ``agreed_labels`` holds."""
-    return docs.select("doc_id", "text").join(agreed_labels(labels), "doc_id").select("text", "label")
+    """``text, label`` of all documents that ``agreed_labels`` holds.
+
+    Labels grow with the documents, so they are never broadcast; only texts
+    that are likely to have a label are shuffled.
+    """
+    known = agreed_labels(labels)
+    texts = likely_owners(docs, known.select(F.col("doc_id").alias("owner")))
+    return texts.join(known.hint("shuffle_hash"), "doc_id").select("text", "label")
 
 
 def thin(rows: DataFrame, per_label: int, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from column_atlas.llm.shingles import overlap_groups, set_marks, shingle_set
-from column_atlas.llm.storage import saved
+from column_atlas.llm.storage import likely_owners, saved
 from column_atlas.operators.graph import connected_components
 
 # A pair with Jaccard j shares each of the least hashes of its union with chance j.  With these
@@ -22,7 +22,6 @@ _ROUTES = 20  # of these, the least that are used
 _LONG = 256  # lists above this many sets are only used for sets a third of whose hashes have such lists
 
 _BLOCK = 1000  # documents compared with each other at once
-_FILTER_BITS = 1 << 25  # of the map, 4 MB whatever the input, that keeps most texts without a partner from being shuffled
 _SETS_PER_TASK = 5000  # of which many short lists or small families make up one task's share
 
 
@@ -162,19 +161,6 @@ def families(distinct: DataFrame) -> DataFrame:
     return components(edges).withColumnRenamed("component", "family")
 
 
-def likely_owners(texts: DataFrame, owners: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose doc_id is an ``owner``, and a few others that share a bit with one."""
-
-    def slots(name: str) -> list:
-        slot = F.pmod(F.xxhash64(name), F.lit(_FILTER_BITS))
-        return [F.shiftright(slot, 15).alias("part"), F.pmod(slot, F.lit(1 << 15)).alias("bit")]
-
-    held = owners.select(*slots("owner")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    own_byte = F.expr("int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10))")
-    marked = texts.select("doc_id", "text", *slots("doc_id")).join(F.broadcast(held), "part")
-    return marked.where(F.expr("shiftleft(1, int(bit % 8))").bitwiseAND(own_byte) != 0).select("doc_id", "text")
-
-
 def compare_families(texts: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
     """Edges ``src, dst`` that join exactly the similar sets of each family."""
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from column_atlas.session import fresh_folder
 
+_FILTER_BITS = 1 << 25  # of the map, 4 MB whatever the input, that keeps most other texts from being shuffled
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
@@ -42,3 +44,16 @@ def with_running_total(df: DataFrame, order: list[str], amount: str, out: str) -
         .withColumn(out, F.col("_before") + F.col("_within"))
         .drop("_range", "_before", "_within")
     )
+
+
+def likely_owners(texts: DataFrame, owners: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the rows whose doc_id is an ``owner``, and of a few others that share a bit with one."""
+
+    def slots(name: str) -> list:
+        slot = F.pmod(F.xxhash64(F.col(name).cast("string")), F.lit(_FILTER_BITS))
+        return [F.shiftright(slot, 15).alias("part"), F.pmod(slot, F.lit(1 << 15)).alias("bit")]
+
+    held = owners.select(*slots("owner")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    own_byte = F.expr("int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10))")
+    marked = texts.select("doc_id", "text", *slots("doc_id")).join(F.broadcast(held), "part")
+    return marked.where(F.expr("shiftleft(1, int(bit % 8))").bitwiseAND(own_byte) != 0).select("doc_id", "text")
