@@ -70,10 +70,11 @@ def compare_leaf(rows: pd.DataFrame, near: float) -> pd.DataFrame:
     rows = rows.sort_values("node", ignore_index=True)
     here, n = int(rows["leaf"].iloc[0]), len(rows)
     unit = np.stack([np.frombuffer(x, "<f8") for x in rows["unit"]])
-    homes = [np.asarray(x) for x in rows["homes"]]
-    width = max(map(len, homes))
-    homes = np.stack([np.pad(x, (0, width - len(x)), constant_values=-1) for x in homes])
-    copies, links, group = rows["copies"].to_numpy(np.int64), np.zeros(n, np.int64), np.arange(n)
+    homes = rows["homes"].map(lambda x: x[x < here])
+    earlier, column = np.unique(np.concatenate(homes.tolist()), return_inverse=True)
+    met = np.zeros((n, len(earlier)), np.float32)  # which earlier leaves a vector is in, too
+    met[np.repeat(np.arange(n), homes.map(len)), column] = 1
+    copies, links, group = rows["copies"].to_numpy(float), np.zeros(n), np.arange(n)
     step = max(1, _PAIRS_AT_ONCE // n)
     for at in range(0, n, step):
         close = unit[at : at + step] @ unit.T >= near
@@ -82,16 +83,11 @@ def compare_leaf(rows: pd.DataFrame, near: float) -> pd.DataFrame:
             joined = np.append(group[close[i]], group[at + i])
             if (joined != joined[0]).any():
                 group[np.isin(group, joined)] = joined.min()
-        a, b = np.nonzero(close)
-        a += at
-        met = np.zeros(len(a), bool)
-        for column in range(width):
-            home = homes[a, column]
-            met |= (home >= 0) & (home < here) & (homes[b] == home[:, None]).any(axis=1)
-        a, b = a[~met], b[~met]
-        links += np.bincount(a, copies[b], n).astype(np.int64) + np.bincount(b, copies[a], n).astype(np.int64)
+        close &= met[at : at + step] @ met.T == 0
+        links[at : at + step] += close @ copies
+        links += copies[at : at + step] @ close
     node = rows["node"].to_numpy()
-    return pd.DataFrame({"node": node, "links": links, "towards": node[group]})
+    return pd.DataFrame({"node": node, "links": links.astype(np.int64), "towards": node[group]})
 
 
 def link_vectors(
