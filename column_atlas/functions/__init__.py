@@ -7,7 +7,6 @@ from column_atlas.functions.expressions import (
     interval_overlap,
     ntz_literal,
     rare_budget,
-    to_utc_ntz,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "interval_overlap",
     "ntz_literal",
     "rare_budget",
-    "to_utc_ntz",
 ]

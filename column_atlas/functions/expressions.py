@@ -9,21 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def to_utc_ntz(col: Column, data_type: T.DataType) -> Column:
-    """A time value as timestamp_ntz: zoned instants as UTC wall time, dates at midnight.
-
-    Zoned timestamps go through their microseconds since the epoch, so the
-    result does not depend on the session time zone.
-    """
-    if isinstance(data_type, T.TimestampType):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH_NTZ))
-    if isinstance(data_type, T.DateType):
-        return col.cast(T.TimestampNTZType())
-    return col
-
 
 def ntz_literal(value) -> Column:
     """A timestamp_ntz literal from a datetime or date (aware datetimes in UTC)."""

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from column_atlas.functions import finite, interval_iou, interval_overlap, ntz_literal
-from column_atlas.schema import BOOLEAN, NUMERIC, TIME
+from column_atlas.operators.pairs import pairs_sharing
+from column_atlas.schema import BOOLEAN, KEY, NUMERIC, TIME
 
 RANGE_KINDS = [NUMERIC, BOOLEAN]
 
@@ -109,7 +110,9 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
     k = floor(log2(width)); a pair is looked for at the larger class K of
     the two, in grid cells of size 2^(K+1) * max(1, (1-t)/t) over the
     start, among neighbouring cells only.  Candidate keys are equi-join
-    keys, so Spark hashes them like any join.
+    keys, so Spark hashes them like any join.  Only distinct ranges are
+    looked up; columns of one range, such as all booleans, are paired in
+    blocks (see pairs_sharing).
     """
     t = float(threshold)
     if t >= 1.0:
@@ -118,7 +121,7 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
         raise ValueError("similar_pairs needs a threshold above 0")
     spread = max(1, math.ceil(math.log2(1.0 / t) - 1e-12)) if t < 1.0 else 1
     scale = max(1.0, (1.0 - t) / t)
-    base = (
+    named = (
         bounded(stats)
         .select(
             "table_name",
@@ -128,6 +131,10 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
             (F.col("num_max") - F.col("num_min")).alias("w"),
         )
         .where((F.col("w") > 0) & finite(F.col("w")))
+    )
+    base = (
+        named.select("lo", "hi", "w")
+        .distinct()
         .withColumn("width_class", F.floor(F.log2(F.col("w"))))
         .withColumn(
             "scale_class",
@@ -138,38 +145,43 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
         )
     )
     left = base.select(
-        F.col("table_name").alias("left_table"),
-        F.col("col_name").alias("left_col"),
-        F.col("lo").alias("a"),
-        F.col("hi").alias("b"),
-        F.col("width_class").alias("lk"),
-        "scale_class",
-        "cell",
+        F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("width_class").alias("lk"), "scale_class", "cell"
     )
     right = base.select(
-        F.col("table_name").alias("right_table"),
-        F.col("col_name").alias("right_col"),
         F.col("lo").alias("c"),
         F.col("hi").alias("d"),
         F.col("width_class").alias("rk"),
         "scale_class",
-        F.explode(
-            F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)
-        ).alias("cell"),
+        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"),
     )
     a, b, c, d = F.col("a"), F.col("b"), F.col("c"), F.col("d")
-    pairs = (
+    near = (
         left.join(right, ["scale_class", "cell"])
         .where(F.col("scale_class") == F.greatest(F.col("lk"), F.col("rk")))
-        .where(
-            (F.col("left_table") < F.col("right_table"))
-            | ((F.col("left_table") == F.col("right_table")) & (F.col("left_col") < F.col("right_col")))
-        )
+        .where((a < c) | ((a == c) & (b < d)))
         .where(interval_overlap(a, b, c, d) > 0)
+        .select("a", "b", "c", "d", interval_iou(a, b, c, d).alias("iou"))
+        .where(F.col("iou") > F.lit(float(threshold)))
+    )
+    one = named.select(F.col("lo").alias("a"), F.col("hi").alias("b"), F.struct(*KEY).alias("one"))
+    other = named.select(F.col("lo").alias("c"), F.col("hi").alias("d"), F.struct(*KEY).alias("other"))
+    unequal = (
+        near.join(one, ["a", "b"])
+        .join(other, ["c", "d"])
+        .select(F.least("one", "other").alias("l"), F.greatest("one", "other").alias("r"), "iou")
         .select(
-            "left_table", "left_col", "right_table", "right_col",
-            interval_iou(a, b, c, d).alias("iou"),
+            F.col("l.table_name").alias("left_table"),
+            F.col("l.col_name").alias("left_col"),
+            F.col("r.table_name").alias("right_table"),
+            F.col("r.col_name").alias("right_col"),
+            "iou",
         )
-        .where(F.col("iou") > F.lit(float(threshold)))
     )
-    return pairs
+    equal = pairs_sharing(named, ["lo", "hi"], KEY).select(
+        F.col("left_table_name").alias("left_table"),
+        F.col("left_col_name").alias("left_col"),
+        F.col("right_table_name").alias("right_table"),
+        F.col("right_col_name").alias("right_col"),
+        F.lit(1.0).alias("iou"),
+    )
+    return unequal.unionByName(equal.where(F.col("iou") > F.lit(float(threshold))))

@@ -3,7 +3,7 @@
 * Distinct counts: theta sketches (``theta_sketch_agg``) in one scan, exact
   until a column has more distinct values than the sketch keeps.
 * Heavy hitters: Misra-Gries summaries of ``k`` counters, folded batch by
-  batch in each task with pandas and merged; every estimate is at most
+  batch in each task with pandas and summed per value; every estimate is at most
   n/(k+1) below the true count.
 * Value-set similarity: bottom-k sketches (the k least 64-bit hashes of a
   column's distinct values); the Jaccard estimate of a pair is the share of
@@ -97,10 +97,11 @@ def _misra_gries(k: int):
 def heavy_hitters(df: DataFrame, table_name: str, share: float, k: int) -> DataFrame:
     """Values of each string column whose estimated count reaches (share - 1/(k+1)) * rows.
 
-    Each partition reduces its values to a Misra-Gries summary of ``k``
-    counters per column; summaries are summed per value and reduced to ``k``
-    counters again.  Estimates never exceed the true count and fall short of
-    it by at most rows/(k+1), so every value holding ``share`` of the rows is
+    Each task reduces its values to a Misra-Gries summary of ``k`` counters
+    per column, which falls short of a true count by at most the task's rows
+    / (k+1).  Summing the summaries per value therefore never exceeds the true
+    count and falls short by at most rows/(k+1), without ever bringing a
+    column's counters together: every value holding ``share`` of the rows is
     reported and none below share - 1/(k+1).
     """
     cols = string_columns(df)
@@ -113,21 +114,10 @@ def heavy_hitters(df: DataFrame, table_name: str, share: float, k: int) -> DataF
         [], cols, "col_name", "col_value"
     )
     local = long.mapInPandas(_misra_gries(k), MG_SCHEMA)
-    merged = local.groupBy("col_name", "col_value").agg(F.sum("c").alias("c"))
-    # One column's window holds at most k counters per map task, whatever the number of rows.
-    w = Window.partitionBy("col_name").orderBy(F.desc("c"))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cuts = ranked.where(F.col("_r") == k + 1).select("col_name", F.col("c").alias("_cut"))
-    est = (
-        ranked.where(F.col("_r") <= k)
-        .join(cuts, "col_name", "left")
-        .withColumn("est_cnt", F.col("c") - F.coalesce("_cut", F.lit(0)))
-        .where(F.col("est_cnt") > 0)
-    )
+    merged = local.groupBy("col_name", "col_value").agg(F.sum("c").alias("est_cnt"))
     floor = F.col("n") * F.lit(float(share) - 1.0 / (k + 1))
-    n = rows.select(F.col("n"))
     return (
-        est.join(F.broadcast(n), F.col("est_cnt") >= floor)
+        merged.join(F.broadcast(rows), F.col("est_cnt") >= floor)  # one row
         .select(F.lit(table_name).alias("table_name"), "col_name", "col_value", F.col("est_cnt").cast("long"))
     )
 

@@ -79,18 +79,21 @@ def register_collection(spark: SparkSession, folder: str, root: str | None = Non
     return register_catalog(spark, catalog, folder, root or fresh_folder(spark, "collection"))
 
 
-def register_csv_folder(spark: SparkSession, csv_folder: str, root: str, batch_size: int = 50) -> DataFrame:
+def register_csv_folder(
+    spark: SparkSession, csv_folder: str, root: str, batch_size: int = 50, **options
+) -> DataFrame:
     """Register each '<dataset_id>.csv' extract of a folder, skipping files without data rows.
 
     Files are read with a header and inferred types and registered as
-    'nyc_<id>'; rerunning over the same store skips finished files.
+    'nyc_<id>'; rerunning over the same store skips finished files.  Other
+    options go to the CSV reader.
     Returns dataset_id, registered_name, n_columns, row_count.
     """
     paths = list_files(spark, csv_folder, "*.csv")
     frames = []
     for path in paths:
         dataset_id = posixpath.basename(path)[: -len(".csv")]
-        frames.append((dataset_id, read_csv(spark, path)))
+        frames.append((dataset_id, read_csv(spark, path, **options)))
     filled = non_empty([(d, df) for d, df in frames], batch_size)
     chosen = [(d, df) for d, df in frames if d in filled]
     atlas = Atlas(spark, root)
@@ -99,10 +102,10 @@ def register_csv_folder(spark: SparkSession, csv_folder: str, root: str, batch_s
     return out.drop("source_table")
 
 
-def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def csv_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
     """Read a headered CSV extract into a collection and return the registered table."""
     atlas = Atlas(spark)
-    atlas.register(read_csv(spark, path), name)
+    atlas.register(read_csv(spark, path, **options), name)
     return atlas.frame(name)
 
 

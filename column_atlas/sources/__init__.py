@@ -1,6 +1,6 @@
 """Sources and sinks: table files, CSV extracts and the profile store."""
 
-from column_atlas.sources.files import read_csv, read_table, write_csv
+from column_atlas.sources.files import read_csv, read_table
 from column_atlas.sources.store import ProfileStore, StoredProfile
 
-__all__ = ["ProfileStore", "StoredProfile", "read_csv", "read_table", "write_csv"]
+__all__ = ["ProfileStore", "StoredProfile", "read_csv", "read_table"]

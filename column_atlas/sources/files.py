@@ -13,28 +13,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """A headered CSV file or folder, with inferred column types.
 
-    Other reader options pass through; by default fields are UTF-8, an
-    empty field reads as NULL and quoted fields may span lines.
+    Other reader options pass through; by default fields are UTF-8 and an
+    empty field reads as NULL.  Large files are read by several tasks.  Where
+    quoted fields span lines pass ``multiLine=True``; each file is then one task.
     """
     opts = {
         "header": "true",
         "inferSchema": "true",
         "encoding": "UTF-8",
-        "multiLine": "true",
         "escape": '"',
     }
     opts.update({k: str(v).lower() if isinstance(v, bool) else str(v) for k, v in options.items()})
     return spark.read.options(**opts).csv(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one headered CSV folder; NULL becomes an empty field."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )

@@ -11,15 +11,15 @@ import datetime as dt
 import io
 
 PARKING = """plate_id,registration_state,vehicle_make,vehicle_color,violation_county,violation_location,violation_precinct,issue_date
-CPZ3300,NY,FORD,GREEN,K,10,0,2016-03-01 00:00:00
-CPZ3300,NY,FORD,GREEN,K,20,20,2016-03-02 00:00:00
-CPZ3300,NY,FORD,GREEN,Q,30,30,2016-03-03 00:00:00
-CPZ3300,NY,FORD,GREEN,,,0,2016-03-04 00:00:00
+DDD3333,NY,FORD,GREEN,K,10,0,2016-03-01 00:00:00
+DDD3333,NY,FORD,GREEN,K,20,20,2016-03-02 00:00:00
+DDD3333,NY,FORD,GREEN,Q,30,30,2016-03-03 00:00:00
+DDD3333,NY,FORD,GREEN,,,0,2016-03-04 00:00:00
 AAA111,NY,FORD,BLACK,K,40,40,2016-03-05 00:00:00
 AAA111,NY,FORD,BLACK,,50,50,2016-03-06 00:00:00
 BBB222,NJ,TOYOT,WHITE,Q,60,60,2016-03-07 00:00:00
 BBB222,NJ,TOYOT,WHITE,,70,70,2016-03-08 00:00:00
-GTR366A,PA,HONDA,,BX,80,80,2016-03-09 00:00:00
+GGG777,PA,HONDA,,BX,80,80,2016-03-09 00:00:00
 ,99,,RED,K,110,100,2016-03-10 00:00:00
 """
 PARKING_SCHEMA = (
@@ -28,9 +28,9 @@ PARKING_SCHEMA = (
 )
 
 OPEN = """plate,state,amount_due,reduction_amount,paid
-CPZ3300,NY,0.0,5.0,true
-CPZ3300,NY,60.0,5.0,false
-CPZ3300,NY,35.0,5.0,false
+DDD3333,NY,0.0,5.0,true
+DDD3333,NY,60.0,5.0,false
+DDD3333,NY,35.0,5.0,false
 ZZZ999,CT,10.0,5.0,false
 ,,,5.0,
 """

@@ -74,6 +74,13 @@ def test_interval_pairs_on_clustered_ranges(spark):
         assert got == _brute_pairs(intervals, t)
 
 
+def test_interval_pairs_among_many_equal_ranges(spark):
+    intervals = [(0.0, 1.0)] * 150 + [(0.0, 1.5), (0.1, 1.0), (0.1, 1.0), (-0.0, 1.0), (5.0, 6.0)]
+    df = spark.createDataFrame(_stats_rows(intervals), STATS)
+    got = [(r["left_col"], r["right_col"], round(r["iou"], 9)) for r in similar_pairs(df, 0.5).collect()]
+    assert sorted(got) == sorted((*pair, iou) for pair, iou in _brute_pairs(intervals, 0.5).items())
+
+
 def test_pairs_sharing_splits_hot_groups(spark):
     rows = [("hot", f"i{i:03d}") for i in range(40)] + [("cold", "i001"), ("cold", "i002"), ("cold", "i002")]
     df = spark.createDataFrame(rows, "g string, item string")

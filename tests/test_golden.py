@@ -128,9 +128,9 @@ def test_columns_containing(atlas):
     assert keys(atlas.columns_containing(cm, ["FORD"], ["GREEN"])) == [("parking", "vehicle_make")]
     assert keys(atlas.columns_containing(cm, ["FORD", "TOYOTA"], ["GREEN"])) == []
     plates = ["parking^plate_id", "open^plate"]
-    assert keys(atlas.columns_containing(plates, ["CPZ3300"], ["GTR366A"])) == [("open", "plate")]
+    assert keys(atlas.columns_containing(plates, ["DDD3333"], ["GGG777"])) == [("open", "plate")]
     assert keys(atlas.columns_containing(plates, [], [])) == [("open", "plate"), ("parking", "plate_id")]
-    assert keys(atlas.columns_containing(plates, ["CPZ3300", "CPZ3300"], [])) == [("open", "plate"), ("parking", "plate_id")]
+    assert keys(atlas.columns_containing(plates, ["DDD3333", "DDD3333"], [])) == [("open", "plate"), ("parking", "plate_id")]
 
 
 def test_rare_values(atlas):
@@ -145,8 +145,8 @@ def test_rare_values(atlas):
 def test_frequent_values(atlas):
     got = [tuple(r) for r in atlas.frequent_values(["parking^plate_id", "open^plate"], 3).collect()]
     assert got == [
-        ("parking", "plate_id", "CPZ3300", 4),
-        ("open", "plate", "CPZ3300", 3),
+        ("parking", "plate_id", "DDD3333", 4),
+        ("open", "plate", "DDD3333", 3),
         ("parking", "plate_id", "AAA111", 2),
     ]
 
@@ -154,8 +154,8 @@ def test_frequent_values(atlas):
 def test_common_and_all_values(atlas):
     plates = ["parking^plate_id", "open^plate"]
     common = sorted((r["col_value"] or "", r["n_columns"]) for r in atlas.common_values(plates).collect())
-    assert common == [("", 2), ("CPZ3300", 2)]
+    assert common == [("", 2), ("DDD3333", 2)]
     every = sorted((r["col_value"] or "", r["n_columns"]) for r in atlas.all_values(plates).collect())
-    assert every == [("", 2), ("AAA111", 1), ("BBB222", 1), ("CPZ3300", 2), ("GTR366A", 1), ("ZZZ999", 1)]
+    assert every == [("", 2), ("AAA111", 1), ("BBB222", 1), ("DDD3333", 2), ("GGG777", 1), ("ZZZ999", 1)]
     assert atlas.common_values(plates + ["parking^violation_location"]).count() == 0
     assert atlas.common_values(plates + ["open^nothing"]).count() == 0
