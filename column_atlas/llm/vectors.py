@@ -14,6 +14,8 @@ from column_atlas.llm.storage import saved
 from column_atlas.operators.graph import connected_components
 
 _PAIRS_AT_ONCE = 1_000_000
+_BLOCK = 10_000  # vectors of a leaf above which it is compared in pairs of blocks, each by a task of its own
+_ROWS_AT_ONCE = 50_000  # handed on by a task that places vectors
 
 
 @dataclass
@@ -45,25 +47,33 @@ class Forest:
         return rows, nodes
 
 
-def grow(sample: np.ndarray, depth: int, trees: int, near: float, spill: float = 0.1, seed: int = 7) -> Forest:
-    """Split the sample at medians; the shared band holds at most ``spill`` of a node on either side."""
-    forest = Forest(depth, np.zeros((trees, 2**depth - 1, 3)), seed)
+def grow(sample: np.ndarray, depth: int, trees: int, near: float, shared: float = 1 / 3, seed: int = 7) -> Forest:
+    """Split the sample near its medians, with a band around each split wide enough for pairs at ``near``.
+
+    Where the band would hold more than ``shared`` of a node at every place
+    between its first and last tenth, the vectors lie too close together to
+    be parted along this direction, and the level leaves the node whole.
+    """
+    forest = Forest(depth, np.full((trees, 2**depth - 1, 3), np.inf), seed)  # an infinite split sends all to the left
     band = 0.6 * np.sqrt(2 * (1 - near))  # directions have length sqrt(dim): a pair's usual distance along them
     for tree in range(trees):
         along = sample @ forest.directions(tree, sample.shape[1])
         nodes = np.zeros(len(sample), np.int64)
         for level in range(depth):
             for node in range(2**level - 1, 2 ** (level + 1) - 1):
-                values = along[nodes == node, level]
+                values = np.sort(along[nodes == node, level])
                 if len(values):
-                    low, middle, high = np.quantile(values, [0.5 - spill, 0.5, 0.5 + spill])
-                    forest.splits[tree, node] = max(low, middle - band), middle, min(high, middle + band)
+                    middles = np.quantile(values, [0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9])
+                    held = np.searchsorted(values, middles + band) - np.searchsorted(values, middles - band)
+                    fit = middles[held <= shared * len(values)]
+                    if len(fit):
+                        forest.splits[tree, node] = fit[0] - band, fit[0], fit[0] + band
             nodes = 2 * nodes + 1 + (along[:, level] >= forest.splits[tree][nodes, 1])
     return forest
 
 
 def compare_leaf(rows: pd.DataFrame, near: float) -> pd.DataFrame:
-    """Links within one leaf: per vector its number of partners and one edge towards its group.
+    """Links within one leaf, or between two blocks of it: per vector its number of partners and one edge towards its group.
 
     A pair that meets in several leaves is counted in the first of them only.
     """
@@ -74,11 +84,15 @@ def compare_leaf(rows: pd.DataFrame, near: float) -> pd.DataFrame:
     earlier, column = np.unique(np.concatenate(homes.tolist()), return_inverse=True)
     met = np.zeros((n, len(earlier)), np.float32)  # which earlier leaves a vector is in, too
     met[np.repeat(np.arange(n), homes.map(len)), column] = 1
+    block = rows["block"].to_numpy()
+    between = (block != block[0]).any()  # pairs within a block are compared where it stands alone
     copies, links, group = rows["copies"].to_numpy(float), np.zeros(n), np.arange(n)
     step = max(1, _PAIRS_AT_ONCE // n)
     for at in range(0, n, step):
         close = unit[at : at + step] @ unit.T >= near
         close &= np.arange(n) > np.arange(at, min(at + step, n))[:, None]
+        if between:
+            close &= block[at : at + step, None] != block
         for i in np.flatnonzero(close.any(axis=1)):
             joined = np.append(group[close[i]], group[at + i])
             if (joined != joined[0]).any():
@@ -104,8 +118,10 @@ def link_vectors(
     forest's splits are fitted on about ``sample_rows`` vectors, and its depth
     brings the largest label down to about ``leaf_rows`` a leaf; every vector
     is placed in all trees and compared, in double precision, with all of its
-    label in its leaves.  No pair below ``near`` is linked; a pair above it is
-    missed only if every tree parts it.
+    label in its leaves.  Groups too tight to be split without parting similar
+    pairs stay in one leaf, and large leaves are compared in pairs of blocks.
+    No pair below ``near`` is linked; a pair above it is missed only if every
+    tree parts it.
 
     Returns one row per row of ``vectors``: ``vec_id, n_links`` (other vectors
     linked directly), ``component_id`` (least vec_id reachable by links) and
@@ -142,36 +158,64 @@ def link_vectors(
         for dim, part in sample.groupby("dim"):
             forests[int(dim)] = grow(unit_rows(part["embedding"]), depth, trees, near)
 
+    def homes_of(unit: np.ndarray, dim: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers in ascending order and the leaves of all trees that each row reaches."""
+        forest = forests.get(dim)
+        if forest is None:
+            return np.arange(len(unit)), np.zeros(len(unit), np.int64)
+        found = [forest.leaves(unit, tree) for tree in range(trees)]
+        owner = np.concatenate([x for x, _ in found])
+        leaf = np.concatenate([x + tree * 2 ** (depth + 1) for tree, (_, x) in enumerate(found)])
+        order = np.argsort(owner, kind="stable")
+        return owner[order], leaf[order]
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dim, part in batch.groupby("dim"):
+                owner, leaf = homes_of(unit_rows(part["embedding"]), int(dim))
+                held = pd.DataFrame({"label": part["label"].array[owner], "dim": dim, "leaf": leaf})
+                yield held.groupby(["label", "dim", "leaf"]).size().reset_index(name="held")
+
+    blocks = {}
+    if depth:
+        sizes = distinct.select("label", "dim", "embedding").mapInPandas(measure, "label string, dim int, leaf long, held long")
+        large = sizes.groupBy("label", "dim", "leaf").agg(F.sum("held").alias("held")).where(F.col("held") > _BLOCK)
+        blocks = {(row["label"], row["dim"], row["leaf"]): -(-row["held"] // _BLOCK) for row in large.collect()}
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dim, part in batch.groupby("dim"):
-                unit, forest = unit_rows(part["embedding"]), forests.get(int(dim))
-                if forest is None:
-                    owner, leaf = np.arange(len(part)), np.zeros(len(part), np.int64)
-                else:
-                    found = [forest.leaves(unit, tree) for tree in range(trees)]
-                    owner = np.concatenate([x for x, _ in found])
-                    leaf = np.concatenate([x + tree * 2 ** (depth + 1) for tree, (_, x) in enumerate(found)])
-                order = np.argsort(owner, kind="stable")
-                owner, leaf = owner[order], leaf[order]
+                unit = unit_rows(part["embedding"])
+                owner, leaf = homes_of(unit, int(dim))
                 homes = np.split(leaf, np.searchsorted(owner, np.arange(1, len(part))))
-                yield pd.DataFrame(
-                    {
-                        "label": part["label"].array[owner],
-                        "dim": dim,
-                        "leaf": leaf,
-                        "node": part["node"].array[owner],
-                        "copies": part["copies"].array[owner],
-                        "unit": [unit[i].tobytes() for i in owner],
-                        "homes": [homes[i] for i in owner],
-                    }
-                )
+                label, node = part["label"].array[owner], part["node"].to_numpy()[owner]
+                count = np.array([blocks.get((x, dim, y), 1) for x, y in zip(label, leaf)], np.int64)
+                block = node % count
+                at = np.repeat(np.arange(len(owner)), count)  # a row for each block that a vector's own one is paired with
+                other = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+                for cut in range(0, len(at), _ROWS_AT_ONCE):
+                    some, against = at[cut : cut + _ROWS_AT_ONCE], other[cut : cut + _ROWS_AT_ONCE]
+                    yield pd.DataFrame(
+                        {
+                            "label": label[some],
+                            "dim": dim,
+                            "leaf": leaf[some],
+                            "low": np.minimum(block[some], against),
+                            "high": np.maximum(block[some], against),
+                            "block": block[some],
+                            "node": node[some],
+                            "copies": part["copies"].to_numpy()[owner[some]],
+                            "unit": [unit[i].tobytes() for i in owner[some]],
+                            "homes": [homes[i] for i in owner[some]],
+                        }
+                    )
 
     placed = distinct.select("label", "dim", "node", "copies", "embedding").mapInPandas(
-        place, "label string, dim int, leaf long, node long, copies long, unit binary, homes array<long>"
+        place,
+        "label string, dim int, leaf long, low long, high long, block long, node long, copies long, unit binary, homes array<long>",
     )
     found = saved(
-        placed.groupBy("label", "dim", "leaf").applyInPandas(
+        placed.groupBy("label", "dim", "leaf", "low", "high").applyInPandas(
             lambda leaf: compare_leaf(leaf, near), "node long, links long, towards long"
         ),
         "vector-links",

@@ -86,3 +86,15 @@ def test_vector_links_match_all_pairs(spark):
     assert (got <= links.sum(axis=1)).all() and got.sum() >= 0.9 * links.sum()
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(2000, 2007))
     assert vectors.link_vectors(table.limit(0)).count() == 0
+
+
+def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    tight = rng.normal(size=32) + rng.normal(scale=0.22, size=(3000, 32))
+    points = np.concatenate([tight, rng.normal(size=(1000, 32))])
+    table = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    unit = vectors.unit_rows(list(points))
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    monkeypatch.setattr(vectors, "_BLOCK", 700, raising=False)
+    found = vectors.link_vectors(table, leaf_rows=60).orderBy("vec_id").toPandas()
+    assert (found["n_links"] <= links).all() and found["n_links"].sum() >= 0.99 * links.sum() > 1_000_000
