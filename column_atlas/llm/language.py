@@ -74,10 +74,12 @@ def train(
 
     Each language is fitted in its own task; the driver gets only document
     frequencies and centroids.  A language accepts texts down to ``margin``
-    times the least cosine among the texts it was fitted on, so that short and
-    unusual texts of a known language pass.  Null labels and texts are left out.
+    times the cosine that nine tenths of its texts reach with centroids fitted
+    on others, so that short and unusual texts of a known language pass, but
+    single odd texts do not lower the limit.  Null labels, null texts and texts
+    without a letter are left out.
     """
-    known = rows.where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    known = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = thin(known, rows_per_language, "text").select("text", "label")
 
     def spread(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
@@ -94,8 +96,10 @@ def train(
         texts = texts.sort_values("text")
         vectors = unit(np.log1p(np.stack([ngram_counts(text) for text in texts["text"]])) * idf)
         centres = clusters(vectors, centroids_per_language)
-        least = float((vectors @ centres.T).max(axis=1).min())
-        return pd.DataFrame({"label": key[0], "centre": list(centres), "least": least})
+        mixed = vectors[np.random.default_rng(7).permutation(len(vectors))]
+        fitted, others = mixed[: (len(mixed) + 1) // 2], mixed[len(mixed) // 2 :]  # one text alone is on both sides
+        reached = (others @ clusters(fitted, centroids_per_language).T).max(axis=1)
+        return pd.DataFrame({"label": key[0], "centre": list(centres), "least": float(np.quantile(reached, 0.1))})
 
     fitted = sample.groupBy("label").applyInPandas(centre, "label string, centre array<float>, least double").toPandas()
     fitted = fitted.sort_values("label", kind="stable", ignore_index=True)

@@ -67,6 +67,13 @@ def test_languages_and_rejection(spark):
     assert {r["lang_pred"] for r in language.identify(found.select("text"), none).collect()} == {"und"}
 
 
+def test_odd_training_texts_do_not_switch_rejection_off(spark):
+    rng = random.Random(8)
+    rows = [(prose(rng, 40, ["ka", "ko", "ki"]), "aa") for _ in range(40)] + [("", "aa"), ("12 !", "aa"), ("q", "aa")]
+    model = language.train(spark.createDataFrame(rows, "text string, label string"))
+    assert model.predict(["日本語の文章です", prose(rng, 30, ["ka", "ko", "ki"])])["rejected"].tolist() == [True, False]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
