@@ -70,7 +70,7 @@ def clusters(rows: np.ndarray, count: int, rounds: int = 10, seed: int = 7) -> n
 def train(
     rows: DataFrame, rows_per_language: int = 800, centroids_per_language: int = 4, margin: float = 0.3
 ) -> LanguageModel:
-    """Fit centroids on about ``rows_per_language`` whole texts of each ``label`` in ``rows (text, label)``.
+    """Fit centroids on about ``rows_per_language`` different whole texts of each ``label`` in ``rows (text, label)``.
 
     Each language is fitted in its own task; the driver gets only document
     frequencies and centroids.  A language accepts texts down to ``margin``
@@ -80,7 +80,9 @@ def train(
     without a letter are left out.
     """
     known = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = thin(known, rows_per_language, "text").select("text", "label")
+    marked = known.select("text", "label", F.xxhash64("text").alias("mark"))
+    chosen = thin(marked.select("label", "mark").distinct(), rows_per_language, "mark").select("label", "mark")
+    sample = marked.join(F.broadcast(chosen), ["label", "mark"]).select("text", "label").distinct()
 
     def spread(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         held = sum((ngram_counts(text) > 0).astype(np.int64) for text in texts["text"])

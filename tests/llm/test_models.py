@@ -74,6 +74,12 @@ def test_odd_training_texts_do_not_switch_rejection_off(spark):
     assert model.predict(["日本語の文章です", prose(rng, 30, ["ka", "ko", "ki"])])["rejected"].tolist() == [True, False]
 
 
+def test_languages_of_a_few_copied_texts_are_learnt(spark):
+    rows = [(f"{name} text of its own", name) for name in ("aa", "bb", "cc", "dd", "ee") for _ in range(40)]
+    model = language.train(spark.createDataFrame(rows, "text string, label string"), rows_per_language=10)
+    assert set(model.languages) == {"aa", "bb", "cc", "dd", "ee"}
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
