@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from column_atlas.llm import (
     decontamination,
+    filter_audit,
     language,
     licenses,
     line_dedup,
@@ -113,3 +114,8 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, sf_dir, "documents"), path, _vocabulary(), end_id=0)
     found = token_files.read_token_files(spark, path)
     return found.select("doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes at every step of every order, for each source."""
+    return filter_audit.audit_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
