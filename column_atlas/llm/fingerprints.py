@@ -30,7 +30,8 @@ class Fingerprinter:
             raise ValueError("bins must be a power of two and bits from 1 to 8")
         self.bins, self.bits = bins, bits
         self.shift = np.uint64(65 - bins.bit_length())
-        self.borrow = mix(np.arange(bins * bins, dtype=np.uint64), 3).reshape(bins, bins)
+        self.rank = mix(np.arange(bins * bins, dtype=np.uint64), 3).reshape(bins, bins)
+        self.tries = np.ascontiguousarray(np.argsort(self.rank, axis=1).T)  # row k: where each bin looks at its k-th try
 
     def values(self, text: str | None) -> np.ndarray:
         """The low-order bits of every bin; nothing for a text without words."""
@@ -42,8 +43,19 @@ class Fingerprinter:
         filled = at[first]
         low = np.zeros(self.bins, np.uint8)
         low[filled] = hashes[first] & np.uint64((1 << self.bits) - 1)
-        empty = np.setdiff1d(np.arange(self.bins), filled, assume_unique=True)
-        low[empty] = low[filled[np.argmin(self.borrow[np.ix_(empty, filled)], axis=1)]]
+        held = np.zeros(self.bins, bool)
+        held[filled] = True
+        open_ = np.flatnonzero(~held)
+        if len(filled) < 32:  # few to choose from: take the one that would be met first
+            low[open_] = low[filled[np.argmin(self.rank[:, filled][open_], axis=1)]]
+            return low
+        for tries in self.tries:
+            if not len(open_):
+                break
+            at = tries[open_]
+            met = held[at]
+            low[open_[met]] = low[at[met]]
+            open_ = open_[~met]
         return low
 
     def pack(self, values: np.ndarray) -> str:
