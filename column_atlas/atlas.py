@@ -11,14 +11,21 @@ saved profiles alone; tables profiled earlier join a new collection through
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from column_atlas.operators import changes as change_ops
+from column_atlas.operators import dependencies as dependency_ops
+from column_atlas.operators import distributions as distribution_ops
+from column_atlas.operators import labels as label_ops
 from column_atlas.operators import names as name_ops
+from column_atlas.operators import references as reference_ops
+from column_atlas.operators import spellings as spelling_ops
 from column_atlas.operators import ranges as range_ops
 from column_atlas.operators import summary as summary_ops
+from column_atlas.operators import text_types as text_type_ops
 from column_atlas.operators import values as value_ops
 from column_atlas.operators.profile import column_stats_plan, sql_string, value_counts_plan
 from column_atlas.schema import (
@@ -39,16 +46,14 @@ from column_atlas.schema import (
 )
 from column_atlas.sources.store import ProfileStore, StoredProfile
 
-# Longer reference lists are applied with a broadcast semi-join instead of a predicate.
-_PREDICATE_LIMIT = 64
-
 
 @dataclass
 class _Table:
     name: str
     columns: tuple[ColumnInfo, ...]
     frame: DataFrame | None = None
-    profile: object | None = None
+    profile: StoredProfile | None = None
+    facts: dict[str, DataFrame] = field(default_factory=dict)
 
     def column(self, col_name: str) -> ColumnInfo | None:
         for c in self.columns:
@@ -112,9 +117,7 @@ class Atlas:
         todo = [(n, df) for n, df in items if n not in saved]
         for start in range(0, len(todo), batch_size):
             plans = [self._profile_plans(n, df) for n, df in todo[start : start + batch_size]]
-            ids = self.store.write(plans)
-            for name, cols, _, _ in plans:
-                saved[name] = StoredProfile(name, ids[name], tuple(cols))
+            saved |= self.store.write(plans)
         for name, df in items:
             prof = saved[name]
             self._tables[name] = _Table(name, prof.columns, frame=df, profile=prof)
@@ -193,12 +196,12 @@ class Atlas:
     def _restrict(self, df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
         if not keys:
             return df.where(F.lit(False))
-        if len(keys) <= _PREDICATE_LIMIT:
-            cond = " OR ".join(
-                f"(table_name = {sql_string(t)} AND col_name = {sql_string(c)})" for t, c in keys
-            )
-            return df.where(cond)
-        return df.join(F.broadcast(self.targets(keys)), KEY, "left_semi")
+        columns: dict[str, list[str]] = {}
+        for t, c in keys:
+            columns.setdefault(t, []).append(sql_string(c))
+        return df.where(
+            " OR ".join(f"(table_name = {sql_string(t)} AND col_name IN ({', '.join(cs)}))" for t, cs in columns.items())
+        )
 
     def _union(self, parts: list[DataFrame], schema) -> DataFrame:
         if not parts:
@@ -281,18 +284,37 @@ class Atlas:
         return self._union(parts, VALUE_COUNTS_SCHEMA)
 
     def row_counts(self, tables=None) -> DataFrame:
-        """table_name, row_count of each chosen table."""
+        """table_name, row_count of each chosen table, from its profile where one is saved."""
         scope = self._selected(tables)
-        parts = []
-        lazy = [t for t in scope if t.frame is not None]
-        for t in lazy:
-            parts.append(t.frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t.name).alias("table_name"), "row_count"))
-        saved = [t.profile for t in scope if t.frame is None]
+        parts = [
+            t.frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t.name).alias("table_name"), "row_count")
+            for t in scope
+            if t.profile is None
+        ]
+        saved = [t.profile for t in scope if t.profile is not None]
         if saved:
-            first = self.store.stats(saved).where(F.col("ordinal") == 1)
-            parts.append(first.select("table_name", "row_count"))
+            parts.append(self.store.stats(saved).where(F.col("ordinal") == 1).select("table_name", "row_count"))
         return self._union(parts, "table_name string, row_count bigint")
 
+    def _facts(self, label: str, schema, build, tables=None) -> DataFrame:
+        """A further table about the chosen tables; ``build(name)`` makes what isn't known yet.
+
+        With a store it is saved for later sessions, in one write job for all tables.
+        """
+        chosen = self._selected(tables)
+        if self.store is None:
+            for t in chosen:
+                if label not in t.facts:
+                    t.facts[label] = build(t.name)
+            return self._union([t.facts[label] for t in chosen], schema)
+        todo = [t for t in chosen if label not in t.profile.facts]
+        if todo:
+            facts = self._union([build(t.name) for t in todo], schema)
+            saved = self.store.add_facts(label, [t.profile for t in todo], facts)
+            for t in todo:
+                t.profile = saved[t.name]
+        return self.store.facts(label, schema, [t.profile for t in chosen])
+
     # -- kinds and ranges ----------------------------------------------------
 
     def columns_of_kind(self, kind: str, tables=None) -> DataFrame:
@@ -305,43 +327,134 @@ class Atlas:
             cols = cols.where(F.col("kind") == wanted)
         return cols.select("table_name", "col_name", "kind")
 
+    def _bounds(self, kinds, refs=None) -> DataFrame:
+        """Bounds of the columns of the given kinds, and of text columns found to hold such values."""
+        names = [*KEY, "kind", "num_min", "num_max", "time_min", "time_max"]
+        stats = self._stats_all(refs=refs, kinds=kinds).select(*names)
+        label = text_type_ops.LABEL
+        scope = [t for t, _ in self._plan_scope(None, refs)]
+        parts = [t.facts[label] for t in scope if label in t.facts]
+        saved = [t.profile for t in scope if t.profile is not None and label in t.profile.facts]
+        if saved:
+            parts.append(self.store.facts(label, text_type_ops.SCHEMA, saved))
+        if not parts:
+            return stats
+        texts = text_type_ops.as_kinds(self._union(parts, text_type_ops.SCHEMA)).where(F.col("kind").isin(list(kinds)))
+        if refs is not None:
+            texts = self._restrict(texts, parse_refs(refs))
+        return stats.unionByName(texts.select(*names))
+
     def numeric_columns_within(self, lo, hi) -> DataFrame:
-        return range_ops.numeric_columns_within(self._stats_all(kinds=range_ops.RANGE_KINDS), lo, hi)
+        return range_ops.numeric_columns_within(self._bounds(range_ops.RANGE_KINDS), lo, hi)
 
     def time_columns_within(self, lo, hi) -> DataFrame:
-        return range_ops.time_columns_within(self._stats_all(kinds=[TIME]), lo, hi)
+        return range_ops.time_columns_within(self._bounds([TIME]), lo, hi)
 
     def numeric_ranges(self, refs) -> DataFrame:
-        keys = self.known(refs, range_ops.RANGE_KINDS)
-        return range_ops.numeric_ranges(self._stats_all(refs=keys))
+        return range_ops.numeric_ranges(self._bounds(range_ops.RANGE_KINDS, self.known(refs)))
 
     def numeric_ranges_all(self, tables=None) -> DataFrame:
         """Bounds of every numeric and boolean column of the chosen tables."""
         return range_ops.numeric_ranges(self._stats_all(tables, kinds=range_ops.RANGE_KINDS))
 
     def time_ranges(self, refs) -> DataFrame:
-        keys = self.known(refs, [TIME])
-        return range_ops.time_ranges(self._stats_all(refs=keys))
+        return range_ops.time_ranges(self._bounds([TIME], self.known(refs)))
 
     def _probe(self, ref) -> tuple[str, str]:
-        t, c = parse_ref(ref)
-        if self.column_info(t, c) is None:
-            raise LookupError(f"no profiled column {t}^{c}")
-        return t, c
+        found = self.known([ref])
+        if not found:
+            raise LookupError(f"no profiled column {'^'.join(parse_ref(ref))}")
+        return found[0]
 
     def similar_numeric_columns(self, ref, threshold: float = 0.0) -> DataFrame:
         """Columns ranked by IoU of their range with the probe column's, best first."""
-        key = self._probe(ref)
-        probe = self._stats_all(refs=[key])
-        return range_ops.similar_to_probe(self._stats_all(kinds=range_ops.RANGE_KINDS), probe, threshold).orderBy(
+        probe = self._bounds(range_ops.RANGE_KINDS, [self._probe(ref)])
+        return range_ops.similar_to_probe(self._bounds(range_ops.RANGE_KINDS), probe, threshold).orderBy(
             F.desc("iou"), "table_name", "col_name"
         )
 
     def columns_overlapping(self, lo, hi, threshold: float = 0.0) -> DataFrame:
-        return range_ops.columns_overlapping(self._stats_all(kinds=range_ops.RANGE_KINDS), lo, hi, threshold)
+        return range_ops.columns_overlapping(self._bounds(range_ops.RANGE_KINDS), lo, hi, threshold)
 
     def similar_numeric_pairs(self, threshold: float = 0.5) -> DataFrame:
-        return range_ops.similar_pairs(self._stats_all(kinds=range_ops.RANGE_KINDS), threshold)
+        return range_ops.similar_pairs(self._bounds(range_ops.RANGE_KINDS), threshold)
+
+    # -- what columns hold ---------------------------------------------------
+
+    def retype_text_columns(self, share: float = 0.95, tables=None) -> DataFrame:
+        """Text columns that hold dates or numbers, with their bounds.
+
+        Afterwards range and time searches also find these columns; with a
+        store, later sessions' searches do so too.
+        """
+        found = self._facts(
+            text_type_ops.LABEL,
+            text_type_ops.SCHEMA,
+            lambda name: text_type_ops.text_types(self.value_counts(tables=[name])),
+            tables,
+        )
+        return text_type_ops.mostly(found, share)
+
+    def distributions(self, tables=None) -> DataFrame:
+        """Count, mean, standard deviation and percentiles of every numeric column.
+
+        Percentiles come from quantile sketches, which are saved with the
+        profile; a table attached without them needs its data registered.
+        """
+        sketches = self._facts(
+            distribution_ops.LABEL,
+            distribution_ops.SCHEMA,
+            lambda name: distribution_ops.number_sketches(self.frame(name), name),
+            tables,
+        )
+        return distribution_ops.describe(sketches)
+
+    def label_columns(self, intervals: dict, dictionary_refs, share: float = 0.8, tables=None) -> DataFrame:
+        """Columns most of whose values lie in an interval or occur in a dictionary column.
+
+        ``intervals`` maps a label to (low, high), both excluded; a dictionary
+        column labels by its name.  Numeric columns need the tables' data.
+        """
+        keys = self._string_refs(dictionary_refs)
+        dictionary = self.value_counts(keys).select(F.col("col_name").alias("label"), "col_value")
+        numbers = self._union(
+            [label_ops.interval_shares(self.frame(t.name), t.name, intervals) for t in self._selected(tables)],
+            label_ops.SCHEMA,
+        )
+        texts = label_ops.dictionary_shares(self.value_counts(tables=tables), dictionary)
+        return numbers.unionByName(texts).where(F.col("share") >= F.lit(float(share)))
+
+    def column_dependencies(self, share: float = 0.95, tables=None) -> DataFrame:
+        """Columns whose value follows from another column of their table; needs the tables' data."""
+        return self._union(
+            [dependency_ops.dependencies(self.frame(t.name), t.name, share) for t in self._selected(tables)],
+            dependency_ops.SCHEMA,
+        )
+
+    def key_references(self, share: float = 0.5, key_share: float = 0.1, tables=None) -> DataFrame:
+        """Text and whole-number columns that refer to a key column of another table; needs the tables' data."""
+        frames = {t.name: self.frame(t.name) for t in self._selected(tables)}
+        return reference_ops.key_references(frames, share, key_share)
+
+    def compare_delivery(self, name: str, later: DataFrame) -> DataFrame:
+        """What changed between a table's profile and its next delivery, column by column.
+
+        Of the earlier delivery only the profile is read, which may be saved
+        and unattached.
+        """
+        self._look_up([(name, "")])
+        if name not in self._tables and name not in self._looked_up:
+            raise LookupError(f"table {name!r} has no profile")
+        known = self._tables.get(name) or self._looked_up[name]
+        refs = [(name, c.col_name) for c in known.columns]
+        new = Atlas(self.spark).register(later, name)
+        return change_ops.compare_profiles(
+            self._stats_all(refs=refs), self.value_counts(refs), new._stats_all(), new.value_counts()
+        )
+
+    def spelling_variants(self, tables=None) -> DataFrame:
+        """Values that differ from a commoner spelling of their column by case or white space only."""
+        return spelling_ops.spelling_variants(self.value_counts(tables=tables))
 
     # -- values ------------------------------------------------------------
 

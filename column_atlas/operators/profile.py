@@ -40,6 +40,23 @@ def _utc_ntz_sql(expr: str, data_type: T.DataType) -> str:
     return f"CAST({expr} AS TIMESTAMP_NTZ)"
 
 
+def exact_text(field: T.StructField, short: bool = False) -> str:
+    """SQL of a scalar column as text that is equal exactly where the values are.
+
+    -0.0 is read as 0.0 (they are equal numbers) and instants as microseconds
+    (clock times repeat when summer time ends).  With ``short``, text of 32
+    characters and more is replaced by its digest, as long as that.
+    """
+    c = quote(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING)"
+    if isinstance(field.dataType, T.TimestampType):
+        return f"CAST(unix_micros({c}) AS STRING)"
+    if short and kind_of(field.dataType) == STRING:
+        return f"if(length({c}) < 32, {c}, md5({c}))"
+    return f"CAST({c} AS STRING)"
+
+
 def stats_parts(
     df: DataFrame, table_name: str, columns: Iterable[str] | None = None
 ) -> tuple[list[str], str | None]:
@@ -67,7 +84,7 @@ def stats_parts(
         nan = "CAST(0 AS BIGINT)"
         num_min = num_max = "CAST(NULL AS DOUBLE)"
         time_min = time_max = "CAST(NULL AS TIMESTAMP_NTZ)"
-        one_number = "NULL"
+        only_number = "NULL"
         if kind == NUMERIC:
             value = c
             if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
@@ -77,7 +94,7 @@ def stats_parts(
             aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
             num_min, num_max = f"__lo{i}", f"__hi{i}"
             # Compared in the column's own type: neighbouring large integers can be one double.
-            one_number = f"__lo{i} <=> __hi{i}"
+            only_number = f"CASE WHEN __lo{i} = __hi{i} THEN CAST(if(__lo{i} = 0, 0, __lo{i}) AS STRING) END"
         elif kind == BOOLEAN:
             value = f"CAST({c} AS DOUBLE)"
             aggs += [f"min({value}) AS __lo{i}", f"max({value}) AS __hi{i}"]
@@ -100,7 +117,7 @@ def stats_parts(
             f"'num_max', CAST({num_max} AS DOUBLE), "
             f"'time_min', CAST({time_min} AS TIMESTAMP_NTZ), "
             f"'time_max', CAST({time_max} AS TIMESTAMP_NTZ), "
-            f"'one_number', CAST({one_number} AS BOOLEAN))"
+            f"'only_number', CAST({only_number} AS STRING))"
         )
     return aggs, "inline(array(" + ", ".join(rows) + "))"
 
@@ -147,3 +164,23 @@ def value_counts_plan(
     return long.groupBy("col_name", "col_value").count().selectExpr(
         f"{sql_string(table_name)} AS table_name", "col_name", "col_value", "`count` AS cnt"
     )
+
+
+def merge_stats(parts: DataFrame) -> DataFrame:
+    """Statistics of a table's columns from those of its parts."""
+    one_each = F.count("only_number") == F.count(F.when(F.col("kind") == NUMERIC, F.col("num_min")))
+    same = F.min("only_number") == F.max("only_number")
+    return (
+        parts.groupBy("table_name", "col_name", "ordinal", "data_type", "kind")
+        .agg(
+            *[F.sum(c).alias(c) for c in ("row_count", "null_count", "nan_count")],
+            *[f(c).alias(c) for c, f in (("num_min", F.min), ("num_max", F.max), ("time_min", F.min), ("time_max", F.max))],
+            F.when(one_each & same, F.min("only_number")).alias("only_number"),
+        )
+        .select(*STATS_SCHEMA.names)
+    )
+
+
+def merge_value_counts(parts: DataFrame) -> DataFrame:
+    """Value counts of a table's columns from those of its parts."""
+    return parts.groupBy("table_name", "col_name", "col_value").agg(F.sum("cnt").alias("cnt"))

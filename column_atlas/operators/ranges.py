@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from column_atlas.functions import finite, interval_iou, interval_overlap, ntz_literal
 from column_atlas.operators.pairs import pairs_sharing
 from column_atlas.schema import BOOLEAN, KEY, NUMERIC, TIME
+from column_atlas.session import checkpoint_root
 
 RANGE_KINDS = [NUMERIC, BOOLEAN]
 
@@ -112,8 +113,10 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
     start, among neighbouring cells only.  Candidate keys are equi-join
     keys, so Spark hashes them like any join.  Only distinct ranges are
     looked up; columns of one range, such as all booleans, are paired in
-    blocks (see pairs_sharing).
+    blocks (see pairs_sharing).  The ranges, one row per column, are read
+    several times and therefore checkpointed.
     """
+    checkpoint_root(stats.sparkSession)
     t = float(threshold)
     if t >= 1.0:
         t = 1.0
@@ -131,6 +134,7 @@ def similar_pairs(stats: DataFrame, threshold: float = 0.5) -> DataFrame:
             (F.col("num_max") - F.col("num_min")).alias("w"),
         )
         .where((F.col("w") > 0) & finite(F.col("w")))
+        .checkpoint()
     )
     base = (
         named.select("lo", "hi", "w")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from column_atlas.schema import BOOLEAN, KEY, KINDS, NUMERIC, OTHER, STRING, TIME, kind_of, quote
-
-SCALAR_KINDS = [STRING, BOOLEAN, NUMERIC, TIME]
+from column_atlas.operators.profile import exact_text
+from column_atlas.schema import BOOLEAN, KEY, KINDS, NUMERIC, OTHER, SCALAR_KINDS, STRING, TIME, kind_of, quote
 
 
 def kind_summary(columns: DataFrame, row_counts: DataFrame) -> DataFrame:
@@ -55,7 +53,10 @@ def constant_columns(stats: DataFrame, vc: DataFrame) -> DataFrame:
     string_const = (kind == STRING) & (F.coalesce("non_null_distinct", F.lit(0)) <= 1)
     num_const = kind.isin(NUMERIC, BOOLEAN) & (
         F.col("num_min").isNull()
-        | (F.coalesce("one_number", F.col("num_min") == F.col("num_max")) & (F.col("nan_count") == 0))
+        | (
+            ((kind == BOOLEAN) & (F.col("num_min") == F.col("num_max")) | F.col("only_number").isNotNull())
+            & (F.col("nan_count") == 0)
+        )
     )
     time_const = (kind == TIME) & (
         F.col("time_min").isNull() | (F.col("time_min") == F.col("time_max"))
@@ -86,10 +87,7 @@ def collection_report(stats: DataFrame, vc: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Exact distinct non-NULL values of every scalar column of one table.
 
-    Values are compared through their string form, which is one-to-one for
-    every scalar type once -0.0 is read as 0.0 (they are equal numbers) and
-    instants are read as microseconds (clock times repeat when summer time
-    ends); NaN is one value.  One scan, one unpivot and two grouped counts with
+    Values are compared through their exact text; NaN is one value.  One scan, one unpivot and two grouped counts with
     partial aggregation.
     """
     fields = [f for f in df.schema.fields if kind_of(f.dataType) in SCALAR_KINDS]
@@ -97,15 +95,7 @@ def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
     if not cols:
         return df.sparkSession.createDataFrame([], "table_name string, col_name string, distinct_count bigint")
 
-    def as_text(f):
-        c = quote(f.name)
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING) AS {c}"
-        if isinstance(f.dataType, T.TimestampType):
-            return f"CAST(unix_micros({c}) AS STRING) AS {c}"
-        return f"CAST({c} AS STRING) AS {c}"
-
-    narrow = df.selectExpr(*[as_text(f) for f in fields])
+    narrow = df.selectExpr(*[f"{exact_text(f)} AS {quote(f.name)}" for f in fields])
     long = narrow.unpivot([], cols, "col_name", "v").where(F.col("v").isNotNull())
     per = long.groupBy("col_name", "v").agg(F.count(F.lit(1)).alias("_c"))
     counted = per.groupBy("col_name").agg(F.count(F.lit(1)).alias("distinct_count"))

@@ -72,9 +72,9 @@ def rare_values(vc: DataFrame, rows: DataFrame, fraction: float) -> DataFrame:
     Instead of one window over each column's whole histogram, values are
     grouped by (column, count): the number of distinct counts of a column is
     small (at most about sqrt(2 * rows)).  A running sum over those groups
-    tells how many values m of each group fit; groups that fit whole are
-    kept whole, and only the one boundary group per column is ranked by
-    value, with a distributed rank.
+    tells how many values m of each group fit.  One broadcast row per column
+    holds where its rare values end; only the group of values at that end is
+    ranked by value, with a distributed rank.
     """
     budgets = rows.select(*KEY, rare_budget(F.col("row_count"), fraction).alias("budget"))
     groups = vc.groupBy(*KEY, "cnt").agg(F.count(F.lit(1)).alias("k"))
@@ -90,12 +90,13 @@ def rare_values(vc: DataFrame, rows: DataFrame, fraction: float) -> DataFrame:
             ).cast("long"),
         )
         .where(F.col("m") > 0)
-        .select(*KEY, "cnt", "k", "m")
     )
-    tagged = vc.join(fit, [*KEY, "cnt"])
-    whole = tagged.where(F.col("m") == F.col("k")).select(*KEY, "col_value", "cnt")
-    edge = tagged.where(F.col("m") < F.col("k"))
-    ranked = rank_within(edge, [*KEY, "cnt"], [F.col("col_value").asc_nulls_first()], "_r")
+    # Counts fit in ascending order, so one row per column tells where its rare values end.
+    ends = fit.groupBy(*KEY).agg(F.max("cnt").alias("last"), F.max_by("m", "cnt").alias("m"), F.max_by("k", "cnt").alias("k"))
+    tagged = vc.join(F.broadcast(ends), KEY).where(F.col("cnt") <= F.col("last"))
+    edge = (F.col("cnt") == F.col("last")) & (F.col("m") < F.col("k"))
+    whole = tagged.where(~edge).select(*KEY, "col_value", "cnt")
+    ranked = rank_within(tagged.where(edge), KEY, [F.col("col_value").asc_nulls_first()], "_r")
     cut = ranked.where(F.col("_r") <= F.col("m")).select(*KEY, "col_value", "cnt")
     return whole.unionByName(cut)
 

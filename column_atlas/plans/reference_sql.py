@@ -17,5 +17,10 @@ def reference_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def over_value_counts(name: str) -> str:
+    """As ``reference_sql``, for a statement over ``vc``, the value counts of all text columns."""
+    return f"WITH vc AS ({reference_sql('city_value_counts').rstrip().rstrip(';')}\n) {reference_sql(name)}"
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 STRING, BOOLEAN, NUMERIC, TIME, OTHER = "string", "boolean", "numeric", "time", "other"
 KINDS = (STRING, BOOLEAN, NUMERIC, TIME, OTHER)
+SCALAR_KINDS = [STRING, BOOLEAN, NUMERIC, TIME]
 
 # Requested kinds accepted by columns_of_kind, lower-cased, with their meaning.
 KIND_ALIASES = {
@@ -53,11 +54,11 @@ STATS_SCHEMA = T.StructType(
         T.StructField("num_max", T.DoubleType(), True),
         T.StructField("time_min", T.TimestampNTZType(), True),
         T.StructField("time_max", T.TimestampNTZType(), True),
-        T.StructField("one_number", T.BooleanType(), True),
+        T.StructField("only_number", T.StringType(), True),
     ]
 )
 
-# The statistics a caller sees; nan_count and one_number are kept for the constant-column test.
+# The statistics a caller sees; nan_count and only_number (the text of a column's single number) are kept for the constant-column test.
 STATS_COLUMNS = [
     "table_name", "col_name", "ordinal", "data_type", "kind", "row_count",
     "null_count", "num_min", "num_max", "time_min", "time_max",

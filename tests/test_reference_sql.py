@@ -2,8 +2,8 @@
 
 import pytest
 
-from column_atlas.plans import names, profiles, ranges, registration, values
-from column_atlas.plans.reference_sql import reference_sql
+from column_atlas.plans import contents, names, profiles, ranges, registration, values
+from column_atlas.plans.reference_sql import over_value_counts, reference_sql
 from column_atlas.streaming import jobs as streams
 
 from helpers import assert_same_rows, duckdb_over
@@ -64,6 +64,7 @@ CASES = [
     (names.column_name_index, "column_name_index"),
     (names.same_name_columns, "same_name_columns"),
     (names.soundex_name_pairs, "soundex_name_pairs"),
+    (contents.sql_over_registered_tables, "open_tickets_by_state"),
     (registration.attach_profiles, "attached_profiles"),
     (registration.register_collection, "registered_catalog"),
     (registration.catalog_gaps, "catalog_gaps"),
@@ -82,3 +83,9 @@ def folder(request, data_root):
 def test_job_matches_reference_sql(spark, folder, job, sql_name):
     expected = duckdb_over(folder).sql(reference_sql(sql_name)).fetchall()
     assert_same_rows(job(spark, folder), expected)
+
+
+@pytest.mark.parametrize("job", [contents.retype_text_columns, contents.spelling_variants], ids=lambda job: job.__name__)
+def test_job_matches_sql_over_value_counts(spark, folder, job):
+    expected = duckdb_over(folder).sql(over_value_counts(job.__name__)).fetchall()
+    assert_same_rows(job(spark, folder), expected)

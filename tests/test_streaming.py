@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 
 from column_atlas import Atlas
 from column_atlas.schema import STATS_COLUMNS
-from column_atlas.sources.store import ProfileStore
-from column_atlas.streaming.catalog import read_registry, run_catalog_registration
-from column_atlas.streaming.profiles import read_value_counts, run_column_stats, run_value_counts
+from column_atlas.sources.store import MOST_PARTS, ProfileStore
+from column_atlas.streaming.catalog import (
+    catalog_state,
+    read_registry,
+    register_waiting,
+    run_catalog_registration,
+)
+from column_atlas.streaming.profiles import run_profile
 
 from helpers import rows_of
 
@@ -45,29 +50,69 @@ def test_column_stats_stream_restarts(spark, data_root, scratch):
     for i, f in enumerate(folders[:2]):
         _move_parts(f, inbox, i)
     store_root, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
-    run_column_stats(_stream(spark, src.schema, inbox), "parking_tickets", store_root, ckpt)
+    run_profile(_stream(spark, src.schema, inbox), "parking_tickets", store_root, ckpt)
     _move_parts(folders[2], inbox, 2)
-    store = run_column_stats(_stream(spark, src.schema, inbox), "parking_tickets", store_root, ckpt)
+    store = run_profile(_stream(spark, src.schema, inbox), "parking_tickets", store_root, ckpt)
     got = store.stats(list(store.lookup(["parking_tickets"]).values())).select(*STATS_COLUMNS)
     every_row = spark.read.parquet(*folders)
     want = Atlas(spark).register(every_row, "parking_tickets").column_stats()
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def test_value_counts_stream_restarts(spark, data_root, scratch):
+def test_stream_carries_a_saved_profile_forward(spark, data_root, scratch):
     src, folders = _split(spark, data_root, scratch, 3)
+    Atlas(spark, f"{scratch}/store").register(spark.read.parquet(folders[0]), "parking_tickets")
     inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
-    _move_parts(folders[0], inbox, 0)
-    log, ckpt = f"{scratch}/log", f"{scratch}/ckpt"
-    run_value_counts(_stream(spark, src.schema, inbox), log, ckpt)
-    _move_parts(folders[1], inbox, 1)
-    _move_parts(folders[2], inbox, 2)
-    run_value_counts(_stream(spark, src.schema, inbox), log, ckpt)
-    run_value_counts(_stream(spark, src.schema, inbox), log, ckpt)
-    got = read_value_counts(spark, log, "parking_tickets")
-    want = Atlas(spark).register(spark.read.parquet(*folders), "parking_tickets").value_counts()
-    assert rows_of(got.collect()) == rows_of(want.collect())
+    for i in (1, 2):
+        _move_parts(folders[i], inbox, i)
+        run_profile(_stream(spark, src.schema, inbox), "parking_tickets", f"{scratch}/store", f"{scratch}/ckpt")
+    run_profile(_stream(spark, src.schema, inbox), "parking_tickets", f"{scratch}/store", f"{scratch}/ckpt")
+    later = Atlas(spark, f"{scratch}/store")
+    later.attach(["parking_tickets"])
+    want = Atlas(spark).register(spark.read.parquet(*folders), "parking_tickets")
+    assert rows_of(later.value_counts().collect()) == rows_of(want.value_counts().collect())
+    assert rows_of(later.column_stats().collect()) == rows_of(want.column_stats().collect())
+    assert rows_of(later.constant_columns().collect()) == rows_of(want.constant_columns().collect())
+
+
+def test_batches_sent_again_count_once_and_many_parts_become_one(spark, scratch):
+    store = ProfileStore(spark, f"{scratch}/store")
+    atlas = Atlas(spark)
+    rows = MOST_PARTS + 3
+    for batch in range(rows):
+        for _ in range(2 if batch % 7 == 0 else 1):
+            atlas.register(spark.createDataFrame([("a", batch)], "word string, n bigint"), "t")
+            cols = atlas._tables["t"].columns
+            store.add_rows("t", list(cols), atlas._stats_all(), atlas.value_counts(), "stream", batch)
+    later = Atlas(spark, f"{scratch}/store")
+    later.attach(["t"])
+    assert len(store.lookup(["t"])["t"].parts) < MOST_PARTS
+    assert [r["cnt"] for r in later.value_counts().collect()] == [rows]
+    assert later.numeric_ranges(["t^n"]).first()["num_max"] == rows - 1
+
+
+def test_datasets_wait_until_their_data_arrives(spark, scratch):
+    """The listings and towns are made up for the test."""
+    towns = spark.createDataFrame([("Ayton",), ("Beford",)], "City string")
+    towns.limit(0).write.parquet(f"{scratch}/data/towns.parquet")
+    catalog = spark.createDataFrame(
+        [("aaaa-1111", "towns"), ("aaaa-1111", "towns"), ("bbbb-2222", "roads"), ("cccc-3333", None)],
+        "dataset_id string, table_name string",
+    )
+    catalog.coalesce(1).write.parquet(f"{scratch}/catalog")
+    roots = (f"{scratch}/data", f"{scratch}/store", f"{scratch}/registry")
+    run_catalog_registration(_stream(spark, catalog.schema, f"{scratch}/catalog"), *roots, f"{scratch}/ckpt")
+    assert {r["state"] for r in catalog_state(spark, *roots[1:]).collect()} == {"waiting"}
+    towns.write.mode("append").parquet(f"{scratch}/data/towns.parquet")
+    assert register_waiting(spark, *roots) == ["aaaa-1111"]
+    assert register_waiting(spark, *roots) == []
+    found = {r["dataset_id"]: (r["state"], r["registered_name"], r["n_columns"], r["row_count"]) for r in catalog_state(spark, *roots[1:]).collect()}
+    assert found == {
+        "aaaa-1111": ("registered", "nyc_aaaa_1111", 1, 2),
+        "bbbb-2222": ("waiting", None, None, None),
+        "cccc-3333": ("waiting", None, None, None),
+    }
 
 
 def test_catalog_stream_registers_each_id_once(spark, data_root, scratch):
@@ -82,7 +127,7 @@ def test_catalog_stream_registers_each_id_once(spark, data_root, scratch):
     stream = spark.readStream.schema(catalog.schema).parquet(inbox)
     run_catalog_registration(stream, folder, f"{base}/store", f"{base}/registry", f"{base}/ckpt")
     registry = read_registry(spark, f"{base}/registry")
-    log = spark.read.parquet(f"{base}/registry")
+    log = spark.read.parquet(f"{base}/registry/registered")
     assert log.count() == registry.count() == 7
     manifest = ProfileStore(spark, f"{base}/store").manifest()
     assert manifest.count() == 7
