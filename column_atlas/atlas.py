@@ -21,6 +21,7 @@ from column_atlas.operators import dependencies as dependency_ops
 from column_atlas.operators import distributions as distribution_ops
 from column_atlas.operators import labels as label_ops
 from column_atlas.operators import names as name_ops
+from column_atlas.operators import outliers as outlier_ops
 from column_atlas.operators import references as reference_ops
 from column_atlas.operators import spellings as spelling_ops
 from column_atlas.operators import ranges as range_ops
@@ -456,6 +457,15 @@ class Atlas:
         """Values that differ from a commoner spelling of their column by case or white space only."""
         return spelling_ops.spelling_variants(self.value_counts(tables=tables))
 
+    def format_breaks(self, share: float = 0.95, tables=None) -> DataFrame:
+        """Values that break the one format, such as 99999, that ``share`` of their text column follows."""
+        return outlier_ops.format_breaks(self.value_counts(tables=tables), share)
+
+    def outlying_values(self, reach: float = 3.0, tables=None) -> DataFrame:
+        """Numbers and times further than ``reach`` quartile distances from the rest; needs the tables' data."""
+        parts = [outlier_ops.measured_values(self.frame(t.name), t.name) for t in self._selected(tables)]
+        return outlier_ops.outlying_values(self._union(parts, outlier_ops.SCHEMA), reach)
+
     # -- values ------------------------------------------------------------
 
     def _string_refs(self, refs) -> list[tuple[str, str]]:

@@ -46,6 +46,16 @@ def label_columns(spark: SparkSession, folder: str) -> DataFrame:
     return atlas.label_columns(COORDINATES, [("place_names", c) for c in PLACE_COLUMNS], 0.8, DATA_TABLES)
 
 
+def format_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that break the format of their text column, such as a short ZIP code."""
+    return collection(spark, folder, CITY_TABLES).format_breaks(0.95)
+
+
+def outlying_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Placeholders and typos that stretch the range of a number or time column."""
+    return collection(spark, folder, CITY_TABLES).outlying_values(3)
+
+
 def lookup_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Named columns of saved tables, most of them not attached, and whether a search would list them."""
     names = ["parking_tickets", "open_violations", "service_requests", "restaurant_inspections"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -184,6 +186,60 @@ def test_searches_find_retyped_text_columns(spark, scratch):
         text_types.mostly(rows, 0.5)
 
 
+def test_values_that_break_a_format(spark, folder):
+    want = []
+    for table in CITY_TABLES:
+        for name, (kind, values) in _columns(spark, folder, table).items():
+            if kind_of(kind) != "string":
+                continue
+            rows = Counter(v for v in values if v is not None)
+            shapes = {v: re.sub("[0-9]", "9", re.sub("[A-Za-z]", "A", v)) for v in rows}
+            by_shape = Counter()
+            for v, n in rows.items():
+                by_shape[shapes[v]] += n
+            for usual, n in by_shape.items():
+                if n >= 0.95 * rows.total():
+                    want += [(table, name, v, usual, rows[v]) for v in rows if shapes[v] != usual]
+    assert want
+    assert rows_of(contents.format_breaks(spark, folder).collect()) == rows_of(want)
+
+
+def test_outlying_values_equal_those_of_sorted_columns(spark, folder):
+    want = []
+    for table in CITY_TABLES:
+        for name, (kind, values) in _columns(spark, folder, table).items():
+            if kind_of(kind) == "numeric":
+                held = sorted(float(v) for v in values if v is not None and v != "nan" and abs(v) != math.inf)
+            elif kind_of(kind) == "time":
+                held = sorted(dt.datetime(*v.timetuple()[:6], getattr(v, "microsecond", 0)) for v in values if v is not None)
+            else:
+                continue
+            if not held:
+                continue
+            q1, q3 = held[math.ceil(len(held) / 4) - 1], held[math.ceil(len(held) * 3 / 4) - 1]
+            if q1 == q3:
+                continue
+            low, high = sum(v < q1 for v in held), sum(v <= q3 for v in held)
+            sides = [(held[:low], "low", lambda v: q1 - v), (held[high:], "high", lambda v: v - q3)]
+            for part, side, away in sides:
+                for v, n in Counter(part).items():
+                    if away(v) > 3 * (q3 - q1):
+                        want.append((table, name, *((v, None) if kind_of(kind) == "numeric" else (None, v)), side, n))
+    assert want
+    assert rows_of(contents.outlying_values(spark, folder).collect()) == rows_of(want)
+
+
+def test_clock_times_do_not_depend_on_the_session_zone(spark):
+    times = [dt.datetime(2016, 3, 13, 2, 30, 0, 7), *[dt.datetime(2000, 1, 1, 0, i) for i in range(9)]]
+    rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r["time_value"] for r in Atlas(spark).register(rows, "t").outlying_values().collect()] == times[:1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_lookups_reach_saved_tables(spark, folder):
     got = {(r["table_name"], r["col_name"]): r for r in contents.lookup_saved_tables(spark, folder).collect()}
     assert len(got) == 9
