@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from column_atlas.llm.storage import saved, with_running_total
+from column_atlas.llm.storage import saved
 from column_atlas.llm.tokens import piece_ids
 
+_PIECES = (
+    "doc_id long, source string, start long, length long, ids binary, doc_tokens long, "
+    "sequence_id long, offset long, padded_length long"
+)
+
 
 def pack(
     docs: DataFrame,
@@ -19,23 +26,24 @@ def pack(
     end_id: int = 1,
     length: int = 2048,
     weights: dict[str, float] | None = None,
+    least: int = 32,
 ) -> DataFrame:
-    """Lay all documents' tokens out in sequences of ``length``, mixing sources evenly.
+    """Lay all documents' tokens out in sequences of ``length``, each with every source's share.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are left
-    out.  Every source is a queue of documents.  Each window of ``length``
-    tokens credits a queue with its share of the window; a document is served
-    in the first window at which its queue's credit covers it, and what is
-    left is carried on (deficit round-robin).  Since credit only grows, that
-    window follows from the tokens ahead of the document in its queue, so all
-    queues are served in parallel and no credit is lost between partitions.
-    Served documents follow each other without gaps and are cut where a
-    sequence ends, so only the last sequence can need padding.
+    out.  Every source is a queue of documents.  Each sequence takes its share
+    of tokens from every queue, to the token: documents are cut there, and what
+    a queue is still owed, a part of a token, is carried on to the next
+    sequence (deficit round-robin).  See ``Rounds`` for how all sequences are
+    filled at once.  Only the last sequence can need padding.
 
     ``weights`` gives sources a weight instead of their own number of tokens;
     sources left out keep theirs.  A queue that runs dry leaves its place to
-    the rest.  Null sources form one queue; null and empty texts are the end
-    id alone; repeated rows are documents of their own; no rows, no pieces.
+    the rest.  Sources whose share of a sequence is under ``least`` tokens
+    share one queue, in which they take turns in stretches of the input, so
+    that no document is cut into crumbs.  Null sources form one source; null
+    and empty texts are the end id alone; repeated rows are documents of their
+    own; no rows, no pieces.
 
     Returns one row per piece: ``doc_id, source, start, length, ids,
     doc_tokens, sequence_id, offset, padded_length``.  ``ids`` holds
@@ -44,86 +52,161 @@ def pack(
     width = piece_ids(tokenizer).dtype.itemsize
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_ids(tokenizer)
+        encoder, task = piece_ids(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.dtype).tobytes()
+        served: dict[str | None, int] = {}
         for batch in batches:
             ids = [encoder.encode(text) + end for text in batch["text"]]
+            tokens, before = [len(x) // width for x in ids], []
+            for source, n in zip(batch["source"], tokens):
+                before.append(served.get(source, 0))
+                served[source] = before[-1] + n
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].array,
                     "source": batch["source"].array,
-                    "doc_tokens": np.array([len(x) // width for x in ids], np.int64),
+                    "task": task,
+                    "before": before,
+                    "doc_tokens": tokens,
                     "ids": ids,
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
     tokens = saved(
-        texts.mapInPandas(encode, "doc_id long, source string, doc_tokens long, ids binary").withColumn(
-            "row", F.monotonically_increasing_id()
-        ),
-        "tokens",
-    )
-    order = serve(tokens.select("row", "source", "doc_tokens"), length, weights)
-    total = order.agg(F.sum("doc_tokens").alias("total"))
-
-    first = F.floor(F.col("place") / length)
-    last = F.floor((F.col("place") + F.col("doc_tokens") - 1) / length)
-    # Each slice is taken once, so a very long document costs no more than its length.
-    pieces = F.expr(
-        f"""transform(sequence(first, last), s -> named_struct(
-            'sequence_id', s,
-            'start', greatest(s * {length} - place, 0L),
-            'ids', substring(ids, int(greatest(s * {length} - place, 0L) * {width} + 1),
-                             int((least((s + 1) * {length}, place + doc_tokens) - greatest(s * {length}, place)) * {width}))))"""
-    )
-    cut = (
-        tokens.join(order.select("row", "place"), "row")
-        .withColumns({"first": first, "last": last})
-        .select("doc_id", "source", "doc_tokens", "place", F.explode(pieces).alias("piece"))
-        .select("doc_id", "source", "doc_tokens", "place", "piece.*")
-    )
-    used = F.least(F.lit(length), F.col("total") - F.col("sequence_id") * length)
-    power = F.expr("bit_count(used) = 1")
-    return (
-        cut.crossJoin(F.broadcast(total))  # one row
-        .withColumn("used", used.cast("long"))
-        .select(
-            "doc_id",
-            "source",
-            "start",
-            (F.length("ids") / width).cast("long").alias("length"),
-            "ids",
-            "doc_tokens",
-            "sequence_id",
-            (F.col("place") + F.col("start") - F.col("sequence_id") * length).alias("offset"),
-            F.when(power, F.col("used")).otherwise(F.lit(length)).cast("long").alias("padded_length"),
-        )
+        texts.mapInPandas(encode, "doc_id long, source string, task int, before long, doc_tokens long, ids binary"), "tokens"
     )
+    queued, rounds = line_up(tokens, length, weights, least)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at, pieces = rounds.pieces(batch["queue"].to_numpy(), batch["ahead"].to_numpy(), batch["doc_tokens"].to_numpy())
+            ids = batch["ids"].array
+            ends = (pieces["start"] + pieces["length"]) * width
+            parts = [ids[i][a:b] for i, a, b in zip(at, pieces["start"] * width, ends)]
+            yield batch[["doc_id", "source", "doc_tokens"]].iloc[at].reset_index(drop=True).assign(ids=parts, **pieces)
+
+    return queued.mapInPandas(cut, _PIECES)
 
 
-def serve(queued: DataFrame, window: int, weights: dict[str, float] | None = None) -> DataFrame:
-    """Deficit round-robin: add ``place``, the tokens served before each document.
+def line_up(
+    tokens: DataFrame, length: int, weights: dict[str, float] | None = None, least: int = 32
+) -> tuple[DataFrame, Rounds]:
+    """Add ``queue`` and ``ahead``, the tokens before each document in its queue; and the rounds that serve them.
 
-    ``queued`` has ``row`` (unique), ``source`` and ``doc_tokens``.
+    ``tokens`` has ``source``, ``doc_tokens``, ``task`` and ``before``: where a
+    document was encoded, and the tokens of its source before it there.
     """
     if any(value <= 0 for value in (weights or {}).values()):
         raise ValueError("weights must be above 0")
-    lines = with_running_total(queued, ["source", "row"], "doc_tokens", "ahead")
+    if least < 2:
+        raise ValueError("the least share of a sequence is 2 tokens")
+    parts = saved(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens")), "sources")
     weight = F.col("tokens").cast("double")
     for source, value in (weights or {}).items():
         weight = F.when(F.col("source") == source, F.lit(float(value))).otherwise(weight)
-    per_source = lines.groupBy("source").agg(
-        F.min("ahead").alias("queue_start"), F.sum("doc_tokens").alias("tokens")
-    ).withColumn("weight", weight)
-    shares = per_source.crossJoin(F.broadcast(per_source.agg(F.sum("weight").alias("all"))))  # one row
-    joined = lines.alias("q").join(shares.alias("s"), F.col("q.source").eqNullSafe(F.col("s.source")))
-    credit = F.lit(float(window)) * F.col("s.weight") / F.col("s.all")
-    needed = F.col("q.ahead") - F.col("s.queue_start") + F.col("q.doc_tokens")
-    served = joined.select(
-        "q.row", "q.source", "q.doc_tokens", F.ceil(needed / credit).alias("window")
+    sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight)
+    all_tokens, all_weight = sources.agg(F.sum("tokens"), F.sum("weight")).first()
+    # A sequence has room for length / least such sources, so these are few.
+    large = sources.where(F.col("weight") * length >= F.lit((all_weight or 0.0) * least)).orderBy("source").collect()
+    small = ((all_tokens or 0) - sum(r["tokens"] for r in large), (all_weight or 0.0) - sum(r["weight"] for r in large))
+    rounds = Rounds.plan([small, *((r["tokens"], r["weight"]) for r in large)], length)
+
+    queue = F.lit(0)
+    for i, r in enumerate(large, 1):
+        queue = F.when(F.col("source").eqNullSafe(F.lit(r["source"])), i).otherwise(queue)
+    earlier = Window.partitionBy("queue").orderBy("task", "source").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("queue", queue).select(
+        F.col("source").alias("of"), "task", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier")
     )
-    return with_running_total(served, ["window", "source", "row"], "doc_tokens", "place")
+    # One source's documents of one task are never more than a task's.
+    joined = tokens.join(starts.hint("merge"), (tokens["task"] == starts["task"]) & tokens["source"].eqNullSafe(starts["of"]))
+    return joined.select(tokens["*"], "queue", (F.col("earlier") + F.col("before")).alias("ahead")), rounds
+
+
+@dataclass
+class Rounds:
+    """How many tokens each queue has given by any place in the stream of sequences.
+
+    Between the places at which a queue runs dry the queues' shares don't
+    change.  There the first i queues together have given, by place t, the
+    whole part of t times their share, and each queue the difference of two
+    such numbers.  That is what deficit round-robin arrives at step by step,
+    but it tells every sequence's content without the ones before it.
+
+    ``ends`` are those places, from 0 on; ``given[m, i]`` are the tokens that
+    the first i queues have given by the m-th of them.
+    """
+
+    length: int
+    ends: np.ndarray
+    given: np.ndarray
+
+    @classmethod
+    def plan(cls, queues: list[tuple[int, float]], length: int) -> Rounds:
+        """Rounds for queues of (tokens, weight)."""
+        dry = {i: tokens / weight for i, (tokens, weight) in enumerate(queues) if tokens > 0}
+        given, levels = [[0] * len(queues)], sorted(set(dry.values()))
+        for level in levels:
+            given.append(
+                [tokens if dry.get(i, 0) <= level else min(tokens, int(level * weight)) for i, (tokens, weight) in enumerate(queues)]
+            )
+        sums = np.cumsum(np.array(given, np.int64), axis=1)
+        sums = np.column_stack([np.zeros(len(sums), np.int64), sums])
+        kept = np.append(True, np.diff(sums[:, -1]) > 0)
+        return cls(length, sums[kept, -1], sums[kept])
+
+    def first(self, i: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Tokens given by the first ``i`` queues by ``place``, exactly."""
+        place = np.minimum(place, self.ends[-1])
+        m = np.clip(np.searchsorted(self.ends, place, side="right") - 1, 0, len(self.ends) - 2)
+        t, d = place - self.ends[m], self.ends[m + 1] - self.ends[m]
+        share = self.given[m + 1, i] - self.given[m, i]
+        # t * share may not fit 64 bits, but what is left after division does: the estimate is off by little.
+        whole = (t.astype(float) * share / d).astype(np.int64)
+        with np.errstate(over="ignore"):
+            left = t * share - whole * d
+        return self.given[m, i] + whole + left // d
+
+    def place(self, queue: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """About where in the stream a queue has given so many tokens."""
+        out = np.zeros(len(queue))
+        for q in np.unique(queue):
+            own = self.given[:, q + 1] - self.given[:, q]
+            rising = np.append(True, np.diff(own) > 0)
+            out[queue == q] = np.interp(tokens[queue == q], own[rising], self.ends[rising])
+        return out
+
+    def pieces(self, queue: np.ndarray, ahead: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Where documents are cut: for each piece its document's row, and its columns.
+
+        ``ahead`` are the tokens before each document in its queue.
+        """
+        if not len(queue):
+            none = np.zeros(0, np.int64)
+            return none, dict.fromkeys(("start", "length", "sequence_id", "offset", "padded_length"), none)
+        queue = queue.astype(np.int64)
+        # A queue is never more than a token off its share, which is less than one sequence.
+        low = np.maximum(self.place(queue, ahead) // self.length - 1, 0).astype(np.int64)
+        high = (self.place(queue, ahead + tokens) // self.length + 1).astype(np.int64)
+        n = high - low + 1
+        at = np.repeat(np.arange(len(queue)), n)
+        sequence = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[at]
+        q, opens = queue[at], sequence * self.length
+        before, after = self.first(q, opens), self.first(q, opens + self.length)
+        own, own_end = self.first(q + 1, opens) - before, self.first(q + 1, opens + self.length) - after
+        start = np.maximum(own - ahead[at], 0)
+        end = np.minimum(own_end - ahead[at], tokens[at])
+        held = end > start
+        at, start, end, sequence = at[held], start[held], end[held], sequence[held]
+        used = np.minimum(self.length, self.ends[-1] - sequence * self.length)
+        return at, {
+            "start": start,
+            "length": end - start,
+            "sequence_id": sequence,
+            "offset": (after - before)[held] + ahead[at] + start - own[held],
+            "padded_length": np.where(used & (used - 1) == 0, used, self.length),
+        }
 
 
 def sequences(pieces: DataFrame, tokenizer: str, pad_id: int) -> DataFrame:

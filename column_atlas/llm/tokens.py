@@ -23,6 +23,9 @@ _BYTE_SIGNS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(25
 _MARKS = ".,;:!?*$%&#+-=/|()[]{}<>"  # never part of a unit that holds letters
 
 
+_LONGEST_KEPT = 64
+
+
 def is_latin_word(text: str) -> bool:
     """Whether the text is one run of Latin letters, a single unit for the vocabulary."""
     return text.isalpha() and (text.isascii() or max(text) < "\u0250")
@@ -34,13 +37,14 @@ class PieceIds(dict):
     Byte-level BPE never joins a visible sign with white space after it, so a
     text's ids are those of its pieces (white space and the signs after it)
     put together.  Words repeat, which makes looking pieces up several times
-    faster than encoding whole texts.  At ``limit`` pieces it starts afresh.
+    faster than encoding whole texts.  At ``limit`` pieces it starts afresh;
+    long pieces aren't kept.  Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.limit = limit
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -63,13 +67,16 @@ class PieceIds(dict):
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         found = np.array(ids, self.dtype).tobytes()
-        self[piece] = found
+        if len(piece) <= _LONGEST_KEPT:
+            self[piece] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         if len(self) > self.limit:
             self.clear()
+        if text and any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         return b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
 
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from column_atlas.llm import decontamination, licenses, line_dedup, packing, similar_documents, token_files
 from column_atlas.llm.hash_index import PerfectHash
@@ -52,10 +53,10 @@ def empty(spark):
 
 
 def test_pieces_give_the_same_ids_as_whole_texts(vocabulary):
-    encoder = piece_ids(vocabulary)
-    odd = ["a  b", " a", "x\n\n\ny  z ", "it's 'll DON'T", "a\x1c.\x1cb", ".\x85 .", "é ü.***", "ﬀ ǆ ɐ", "12ab 3"]
+    encoder, plain = piece_ids(vocabulary), Tokenizer.from_file(vocabulary)
+    odd = ["<|endoftext|>", " <|endoftext|>\nx<|endoftext", "a  b", " a", "x\n\n\ny  z ", "it's 'll DON'T", "a\x1c.\x1cb", ".\x85 .", "é ü.***", "ﬀ ǆ ɐ", "12ab 3"]
     for text in [row[1] or "" for row in texts()] + odd:
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        want = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want
 
 
@@ -64,7 +65,7 @@ def test_token_files_round_trip(spark, docs, empty, vocabulary):
     token_files.write_token_files(docs, path, vocabulary, end_id=0)
     found = token_files.read_token_files(spark, path).withColumn("crc", token_files.ids_crc32("ids")).orderBy("start").collect()
     rows = sorted(texts(), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
-    encode, start = piece_ids(vocabulary).tokenizer.encode, 0
+    encode, start = Tokenizer.from_file(vocabulary).encode, 0
     assert len(found) == len(rows)
     for got, row in zip(found, rows):
         want = encode(row[1] or "", add_special_tokens=False).ids + [0]
@@ -78,33 +79,57 @@ def test_token_files_round_trip(spark, docs, empty, vocabulary):
 
 def test_packing_places_every_token_once(docs, empty, vocabulary):
     encoder = piece_ids(vocabulary)
+    plain = Tokenizer.from_file(vocabulary)
     pieces = packing.pack(docs, vocabulary, end_id=1, length=256).orderBy("sequence_id", "offset").collect()
-    want = sorted(encoder.tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [1] for r in texts())
-    found, at, open_ = [], 0, []
+    want = sorted(plain.encode(r[1] or "", add_special_tokens=False).ids + [1] for r in texts())
+    found, at, open_ = [], 0, {}
     for piece in pieces:
         assert (piece["sequence_id"], piece["offset"]) == divmod(at, 256)
         at += piece["length"]
-        open_ += np.frombuffer(bytes(piece["ids"]), encoder.dtype).tolist()
-        if piece["start"] + piece["length"] == piece["doc_tokens"]:
-            found.append(open_)
-            open_ = []
+        ids = open_.setdefault(piece["source"], [])  # a source's documents follow each other
+        assert piece["start"] == len(ids)
+        ids += np.frombuffer(bytes(piece["ids"]), encoder.dtype).tolist()
+        if len(ids) == piece["doc_tokens"]:
+            found.append(open_.pop(piece["source"]))
     assert sorted(found) == want
     assert packing.pack(empty, vocabulary).count() == 0
 
 
-def test_packing_keeps_the_mixture(spark):
-    queued = spark.range(4000).select(
-        F.col("id").alias("row"),
-        F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"),
-        (F.col("id") % 7 + 1).alias("doc_tokens"),
-    )
-    served = packing.serve(queued, 100).withColumn("tenth", F.floor(F.col("place") / 1600))
-    share = served.where("tenth < 9").groupBy("tenth").agg(
-        (F.sum(F.when(F.col("source") == "a", F.col("doc_tokens"))) / F.sum("doc_tokens")).alias("a")
-    )
-    assert all(abs(row["a"] - 0.25) < 0.02 for row in share.collect())
-    with pytest.raises(ValueError):
-        packing.serve(queued, 100, {"a": 0.0})
+@pytest.mark.parametrize("weights", [None, {"s1": 900.0, "s2": 5.0}])
+def test_every_sequence_holds_each_source_in_its_share(spark, vocabulary, weights):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(WORDS, k=rng.choice((3, 40, 400)))), f"s{min(i % 8, 3)}") for i in range(400)]
+    rows += [(1000 + i, "ba de", f"tiny{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    pieces = packing.pack(docs, vocabulary, length=256, weights=weights).toPandas()
+    totals = pieces.groupby("source")["length"].sum()
+    share = totals.astype(float)
+    for source, weight in (weights or {}).items():
+        share[source] = weight
+    share = share / share.sum() * 256
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    assert list(held.index) == list(range(len(held))) and (held.sum(axis=1)[:-1] == 256).all()
+    full = held.iloc[: len(held) - 1]
+    if weights:  # until the first queue runs dry
+        full = full.iloc[: int(min(totals[s] / share[s] for s in ("s0", "s1", "s2", "s3"))) - 1]
+    assert len(full) > 20
+    for source in ("s0", "s1", "s2", "s3"):
+        if share[source] >= 32:
+            assert (abs(full[source] - share[source]) <= 1).all()
+
+
+def test_packing_refuses_impossible_shares(docs, vocabulary):
+    for wrong in ({"weights": {"a": 0.0}}, {"least": 1}):
+        with pytest.raises(ValueError):
+            packing.pack(docs, vocabulary, **wrong)
+
+
+def test_rounds_stay_exact_for_a_huge_corpus():
+    tokens = [10**13 + 7, 3 * 10**12 + 1, 5 * 10**11 + 3]
+    rounds = packing.Rounds.plan([(n, float(n)) for n in tokens], 2048)
+    for place in (0, 2048 * 10**9, sum(tokens) - 1, sum(tokens)):
+        got = rounds.first(np.arange(4), np.full(4, place))
+        assert got.tolist() == [sum(tokens[:i]) * place // sum(tokens) for i in range(4)]
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary):
