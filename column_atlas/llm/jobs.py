@@ -20,7 +20,6 @@ from column_atlas.llm import (
     toxicity,
     vectors,
 )
-from column_atlas.llm.tokens import piece_ids
 from column_atlas.session import fresh_folder
 
 
@@ -67,12 +66,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens, with their ids' checksums."""
     pieces = packing.pack(_table(spark, sf_dir, "documents"), _vocabulary(), end_id=1, length=2048)
-    width = piece_ids(_vocabulary()).dtype.itemsize
     return pieces.select(
         "doc_id",
         "start",
         "length",
-        token_files.bytes_crc32("ids", F.lit(width)).alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",

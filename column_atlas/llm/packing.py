@@ -19,6 +19,8 @@ _PIECES = (
     "sequence_id long, offset long, padded_length long"
 )
 
+_ROWS_AT_ONCE = 500
+
 
 def pack(
     docs: DataFrame,
@@ -46,8 +48,8 @@ def pack(
     own; no rows, no pieces.
 
     Returns one row per piece: ``doc_id, source, start, length, ids,
-    doc_tokens, sequence_id, offset, padded_length``.  ``ids`` holds
-    little-endian ids of the width that ``piece_ids(tokenizer).dtype`` names.
+    doc_tokens, sequence_id, offset, padded_length``.  ``ids`` holds unsigned
+    little-endian 32-bit ids.
     """
     width = piece_ids(tokenizer).dtype.itemsize
 
@@ -78,13 +80,17 @@ def pack(
     )
     queued, rounds = line_up(tokens, length, weights, least)
 
+    dtype = piece_ids(tokenizer).dtype
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at, pieces = rounds.pieces(batch["queue"].to_numpy(), batch["ahead"].to_numpy(), batch["doc_tokens"].to_numpy())
-            ids = batch["ids"].array
-            ends = (pieces["start"] + pieces["length"]) * width
-            parts = [ids[i][a:b] for i, a, b in zip(at, pieces["start"] * width, ends)]
-            yield batch[["doc_id", "source", "doc_tokens"]].iloc[at].reset_index(drop=True).assign(ids=parts, **pieces)
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.iloc[first : first + _ROWS_AT_ONCE]
+                at, pieces = rounds.pieces(*(rows[c].to_numpy() for c in ("queue", "ahead", "doc_tokens")))
+                ids = [np.frombuffer(x, dtype).astype("<u4").tobytes() for x in rows["ids"]]
+                starts, ends = pieces["start"] * 4, (pieces["start"] + pieces["length"]) * 4
+                parts = [ids[i][a:b] for i, a, b in zip(at.tolist(), starts.tolist(), ends.tolist())]
+                yield rows[["doc_id", "source", "doc_tokens"]].iloc[at].reset_index(drop=True).assign(ids=parts, **pieces)
 
     return queued.mapInPandas(cut, _PIECES)
 
@@ -209,12 +215,11 @@ class Rounds:
         }
 
 
-def sequences(pieces: DataFrame, tokenizer: str, pad_id: int) -> DataFrame:
+def sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     """Whole sequences of ``pack``'s pieces: ``sequence_id, ids array<int>``, padded with ``pad_id``."""
-    dtype = piece_ids(tokenizer).dtype
 
     def unpack(ids: pd.Series, padded: pd.Series) -> pd.Series:
-        rows = (np.frombuffer(x, dtype).astype(np.int32) for x in ids)
+        rows = (np.frombuffer(x, "<u4").astype(np.int32) for x in ids)
         return pd.Series([np.pad(x, (0, n - len(x)), constant_values=pad_id) for x, n in zip(rows, padded)])
 
     joined = pieces.groupBy("sequence_id").agg(

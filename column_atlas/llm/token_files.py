@@ -80,11 +80,3 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
-
-
-@F.pandas_udf(LongType())
-def bytes_crc32(ids: pd.Series, width: pd.Series) -> pd.Series:
-    """The same checksum for ids held as little-endian bytes of ``width`` each."""
-    return pd.Series(
-        [zlib.crc32(np.frombuffer(x, f"<u{n}").astype("<u4").tobytes()) for x, n in zip(ids, width)], dtype="int64"
-    )

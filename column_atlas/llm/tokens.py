@@ -41,7 +41,7 @@ class PieceIds(dict):
     long pieces aren't kept.  Texts that hold a special token are encoded whole.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 300_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]

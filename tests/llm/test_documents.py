@@ -78,7 +78,6 @@ def test_token_files_round_trip(spark, docs, empty, vocabulary):
 
 
 def test_packing_places_every_token_once(docs, empty, vocabulary):
-    encoder = piece_ids(vocabulary)
     plain = Tokenizer.from_file(vocabulary)
     pieces = packing.pack(docs, vocabulary, end_id=1, length=256).orderBy("sequence_id", "offset").collect()
     want = sorted(plain.encode(r[1] or "", add_special_tokens=False).ids + [1] for r in texts())
@@ -88,7 +87,7 @@ def test_packing_places_every_token_once(docs, empty, vocabulary):
         at += piece["length"]
         ids = open_.setdefault(piece["source"], [])  # a source's documents follow each other
         assert piece["start"] == len(ids)
-        ids += np.frombuffer(bytes(piece["ids"]), encoder.dtype).tolist()
+        ids += np.frombuffer(bytes(piece["ids"]), "<u4").tolist()
         if len(ids) == piece["doc_tokens"]:
             found.append(open_.pop(piece["source"]))
     assert sorted(found) == want
@@ -135,7 +134,7 @@ def test_rounds_stay_exact_for_a_huge_corpus():
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary):
     for words, long in ((9, 16), (7, 8)):
         pieces = packing.pack(spark.createDataFrame([(1, " a" * words, "s")], "doc_id long, text string, source string"), vocabulary, length=16)
-        (row,) = packing.sequences(pieces, vocabulary, pad_id=5).collect()
+        (row,) = packing.sequences(pieces, pad_id=5).collect()
         assert len(row["ids"]) == long and row["ids"][words] == 1 and set(row["ids"][words + 1 :]) <= {5}
 
 
