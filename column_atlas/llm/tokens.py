@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,8 +22,6 @@ _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_SIGNS = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE_BYTES)}
 
 _MARKS = ".,;:!?*$%&#+-=/|()[]{}<>"  # never part of a unit that holds letters
-
-
 _LONGEST_KEPT = 64
 
 
@@ -41,7 +40,7 @@ class PieceIds(dict):
     long pieces aren't kept.  Texts that hold a special token are encoded whole.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -66,7 +65,7 @@ class PieceIds(dict):
             return found
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = np.array(ids, self.dtype).tobytes()
+        found = array(self.dtype.char, ids).tobytes()
         if len(piece) <= _LONGEST_KEPT:
             self[piece] = found
         return found
