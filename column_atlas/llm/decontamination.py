@@ -75,7 +75,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     Returns one row per document and item at or above ``similarity``:
     ``doc_id, item_id, start_word, similarity``, the best window each.  Null
     and empty texts on either side match nothing; repeated rows count once; no
-    rows on either side give no rows.
+    rows on either side give no rows.  Items under five words are too short for
+    a shingle and match only documents that are as short.
     """
     items = saved(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), hashed_words(F.col("text")).alias("words"))

@@ -38,8 +38,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     of their least hashes form families; within families whole texts are
     compared exactly.  A family above the size of a block is first compared
     with one block of its own, and only documents left outside the family's
-    main group are then compared with all the others.
+    main group are then compared with all the others.  The sketches overlook
+    less similar sets, so ``percent`` must be at least 80.
     """
+    if percent < 80:
+        raise ValueError("the sketches only find similarities of 80 % and more")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

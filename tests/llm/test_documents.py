@@ -242,3 +242,8 @@ def test_license_wording(spark, docs, empty):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).count() == 0
     with pytest.raises(ValueError):
         licenses.Automaton("<<beginOptional>>never closed")
+
+
+def test_similarities_that_sketches_would_overlook_are_refused(docs):
+    with pytest.raises(ValueError):
+        similar_documents.near_duplicates(docs, percent=30)
