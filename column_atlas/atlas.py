@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from column_atlas.operators import changes as change_ops
+from column_atlas.operators import containment as containment_ops
 from column_atlas.operators import dependencies as dependency_ops
 from column_atlas.operators import distributions as distribution_ops
+from column_atlas.operators import identifiers as identifier_ops
 from column_atlas.operators import labels as label_ops
 from column_atlas.operators import names as name_ops
 from column_atlas.operators import outliers as outlier_ops
@@ -402,13 +404,19 @@ class Atlas:
         Percentiles come from quantile sketches, which are saved with the
         profile; a table attached without them needs its data registered.
         """
-        sketches = self._facts(
+        return distribution_ops.describe(self._number_sketches(tables))
+
+    def _number_sketches(self, tables) -> DataFrame:
+        return self._facts(
             distribution_ops.LABEL,
             distribution_ops.SCHEMA,
             lambda name: distribution_ops.number_sketches(self.frame(name), name),
             tables,
         )
-        return distribution_ops.describe(sketches)
+
+    def similar_distributions(self, distance: float = 0.11, tables=None) -> DataFrame:
+        """Pairs of numeric columns whose values are distributed alike, from the sketches of ``distributions``."""
+        return distribution_ops.similar_distributions(self._number_sketches(tables), distance)
 
     def label_columns(self, intervals: dict, dictionary_refs, share: float = 0.8, tables=None) -> DataFrame:
         """Columns most of whose values lie in an interval or occur in a dictionary column.
@@ -437,6 +445,17 @@ class Atlas:
         frames = {t.name: self.frame(t.name) for t in self._selected(tables)}
         return reference_ops.key_references(frames, share, key_share)
 
+    def row_identifiers(self, share: float = 0.95, tables=None) -> DataFrame:
+        """The smallest sets of columns that tell a table's rows apart; needs the tables' data."""
+        return self._union(
+            [identifier_ops.row_identifiers(self.frame(t.name), t.name, share) for t in self._selected(tables)],
+            identifier_ops.SCHEMA,
+        )
+
+    def contained_tables(self, share: float = 0.9, tables=None) -> DataFrame:
+        """Tables most of whose rows are also found in another one; needs the tables' data."""
+        return containment_ops.contained_tables({t.name: self.frame(t.name) for t in self._selected(tables)}, share)
+
     def compare_delivery(self, name: str, later: DataFrame) -> DataFrame:
         """What changed between a table's profile and its next delivery, column by column.
 

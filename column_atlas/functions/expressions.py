@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from column_atlas.schema import quote
+
 
 def ntz_literal(value) -> Column:
     """A timestamp_ntz literal from a datetime or date (aware datetimes in UTC)."""
@@ -61,3 +63,10 @@ def in_values(col: Column, values: Iterable) -> Column:
     if any(v is None for v in values):
         cond = cond | col.isNull()
     return cond
+
+
+def value_hash(field: T.StructField) -> str:
+    """SQL of a column's 64-bit hash, never NULL: NULL has one too, NaN equals itself and 0.0 equals -0.0."""
+    # Maps can't be hashed; as text they can.
+    name = quote(field.name)
+    return f"xxhash64(CAST({name} AS STRING))" if "map<" in field.dataType.simpleString() else f"xxhash64({name})"

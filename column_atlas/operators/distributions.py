@@ -8,12 +8,16 @@ percentiles or about how alike two columns are.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from column_atlas.operators.pairs import pairs_sharing
 from column_atlas.operators.profile import sql_string
 from column_atlas.schema import KEY, NUMERIC, kind_of, quote
+from column_atlas.session import checkpoint_root
 
 LABEL = "distributions"
 
@@ -31,6 +35,9 @@ SCHEMA = T.StructType(
 # Ranks are then off by less than 0.0025 in 99 of 100 cases; a sketch takes some 50 kB.
 SKETCH_SIZE = 2000
 
+# Columns are compared by so many steps of their distributions.
+STEPS = 500
+
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -91,3 +98,61 @@ def describe(sketches: DataFrame) -> DataFrame:
             for name, q in PERCENTILES.items()
         ],
     )
+
+
+def _largest_gap(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The largest difference between two distributions, each given by its values at equal steps."""
+
+    def gap(a: np.ndarray, b: np.ndarray) -> float:
+        at = np.concatenate([a, b])
+        return np.abs(np.searchsorted(a, at, "right") - np.searchsorted(b, at, "right")).max() / STEPS
+
+    return pd.Series([gap(a, b) for a, b in zip(left, right)], dtype=float)
+
+
+def similar_distributions(sketches: DataFrame, distance: float = 0.11) -> DataFrame:
+    """Pairs of columns whose shares of values at or below any number differ by at most ``distance``.
+
+    The differences come from quantile sketches and are off by less than 0.01.
+    The middle of one column's values lies close to that of a similar one, so
+    only columns whose middle parts overlap meet, in cells of the number line that hold
+    about equally many medians.  Columns without values match nothing.
+    """
+    steps = F.array(*[F.lit((i + 1) / STEPS) for i in range(STEPS)])
+    checkpoint_root(sketches.sparkSession)
+    held = F.col("n_values") > 0
+    curve = F.when(held, F.kll_sketch_get_quantile_double("sketch", steps))  # fails on sketches without values
+    curves = sketches.select(*KEY, curve.alias("curve")).checkpoint().where("curve IS NOT NULL")
+    # Half the distance to either side of the median reaches the same part of a similar column; the rest allows for errors.
+    reach = int(STEPS * (distance / 2 + 0.01)) + 1
+    middle = STEPS // 2
+    placed = curves.select(
+        *KEY,
+        "curve",
+        F.col("curve")[max(0, middle - reach)].alias("low"),
+        F.col("curve")[middle].alias("median"),
+        F.col("curve")[min(STEPS - 1, middle + reach)].alias("high"),
+    )
+    cuts = placed.agg(F.array_distinct(F.percentile_approx("median", [i / 64 for i in range(1, 64)], 1000)).alias("cuts"))
+
+    def cell(name: str):
+        return F.size(F.filter("cuts", lambda cut: cut <= F.col(name)))
+
+    in_cells = placed.crossJoin(F.broadcast(cuts)).select(
+        *KEY, "curve", "low", "high", cell("low").alias("first"), F.explode(F.sequence(cell("low"), cell("high"))).alias("cell")
+    )
+    met = pairs_sharing(in_cells, ["cell"], [*KEY, "first", "low", "high", "curve"]).where(
+        (F.col("cell") == F.greatest("left_first", "right_first"))
+        & (F.col("left_low") <= F.col("right_high"))
+        & (F.col("right_low") <= F.col("left_high"))
+    )
+    return (
+        met.select(
+            F.col("left_table_name").alias("left_table"),
+            F.col("left_col_name").alias("left_col"),
+            F.col("right_table_name").alias("right_table"),
+            F.col("right_col_name").alias("right_col"),
+            F.pandas_udf(_largest_gap, "double")("left_curve", "right_curve").alias("distance"),
+        )
+        .where(F.col("distance") <= F.lit(float(distance)))
+    )

@@ -56,6 +56,16 @@ def outlying_values(spark: SparkSession, folder: str) -> DataFrame:
     return collection(spark, folder, CITY_TABLES).outlying_values(3)
 
 
+def row_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of columns that tell rows apart, to learn what one row of a table stands for."""
+    return collection(spark, folder, CITY_TABLES).row_identifiers(0.95)
+
+
+def similar_distributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric columns whose values are distributed alike even where placeholders stretch their ranges."""
+    return collection(spark, folder, CITY_TABLES).similar_distributions(0.11)
+
+
 def lookup_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Named columns of saved tables, most of them not attached, and whether a search would list them."""
     names = ["parking_tickets", "open_violations", "service_requests", "restaurant_inspections"]

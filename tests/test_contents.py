@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import re
 import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from column_atlas import Atlas
-from column_atlas.operators import dependencies, distributions, text_types
+from column_atlas.operators import dependencies, distributions, identifiers, text_types
 from column_atlas.plans import contents
 from column_atlas.plans.common import CITY_TABLES, DATA_TABLES, PLACE_COLUMNS
 from column_atlas.schema import kind_of
@@ -258,3 +260,81 @@ def test_an_unattached_probe_is_found_at_once(spark, scratch):
     assert [tuple(r) for r in later.similar_numeric_columns("t^size").collect()] == [("u", "size", 1.0)]
     with pytest.raises(LookupError):
         later.similar_numeric_columns("t^nothing")
+
+
+def test_similar_distributions_against_all_values(spark, folder):
+    values = {}
+    for table in CITY_TABLES:
+        for name, (kind, column) in _columns(spark, folder, table).items():
+            if kind_of(kind) == "numeric":
+                held = [float(v) for v in column if v is not None and v != "nan" and abs(v) != math.inf]
+                values |= {(table, name): np.sort(held)} if held else {}
+    got = {tuple(r[:4]): r["distance"] for r in contents.similar_distributions(spark, folder).collect()}
+    asked = set()
+    for a, b in itertools.combinations(sorted(values), 2):
+        at = np.concatenate([values[a], values[b]])
+        shares = [np.searchsorted(values[x], at, "right") / len(values[x]) for x in (a, b)]
+        distance = np.abs(shares[0] - shares[1]).max()
+        asked.add((*a, *b))
+        assert distance > 0.1 or (*a, *b) in got
+        if (*a, *b) in got:
+            assert distance <= 0.12
+            assert abs(got[(*a, *b)] - distance) <= 0.01
+    assert got and got.keys() <= asked
+
+
+def _identifiers(columns, share=0.95):
+    """The smallest identifying sets of named columns, by counting every set."""
+    names = list(columns)
+    rows = list(set(zip(*columns.values())))
+    for size in range(1, len(names) + 1) if rows else ():
+        found = []
+        for chosen in itertools.combinations(range(len(names)), size):
+            part = len({tuple(r[i] for i in chosen) for r in rows}) / len(rows)
+            if part >= share:
+                found.append((", ".join(names[i] for i in chosen), size, len(rows), part))
+        if found:
+            return found
+    return []
+
+
+def test_row_identifiers_against_all_sets_of_columns(spark, folder):
+    want = []
+    for table in CITY_TABLES:
+        columns = {n: v for n, (kind, v) in _columns(spark, folder, table).items() if kind_of(kind) != "other"}
+        want += [(table, *found) for found in _identifiers(columns)]
+    assert rows_of(contents.row_identifiers(spark, folder).collect()) == rows_of(want)
+
+
+def test_row_identifiers_from_a_sample_and_of_odd_tables(spark, monkeypatch):
+    n = F.col("id")
+    grid = spark.range(6000).select(
+        (n % 20).alias("a"), F.when(n % 17 > 0, n % 17).alias("b"), (n % 19).cast("string").alias("c"), (n % 3).alias("d"), F.lit(1).alias("e")
+    )
+    columns = {c: [r[i] for r in grid.collect()] for i, c in enumerate(grid.columns)}
+    want = rows_of([("t", *found) for found in _identifiers(columns)])
+    assert len(want) == 1
+    monkeypatch.setattr(identifiers, "SAMPLE_ROWS", 1500)
+    monkeypatch.setattr(identifiers, "_SETS_PER_TASK", 2)
+    assert rows_of(identifiers.row_identifiers(grid, "t").collect()) == want
+    assert rows_of(identifiers.row_identifiers(grid.union(grid.where("a < 3")), "t").collect()) == want
+    assert identifiers.row_identifiers(grid.limit(0), "t").count() == 0
+    assert identifiers.row_identifiers(grid.select(F.array("a").alias("a")), "t").count() == 0
+    assert identifiers.row_identifiers(grid.select("e"), "t").collect()[0][1:] == ("e", 1, 1, 1.0)
+
+
+def test_contained_tables_compare_shared_columns(spark):
+    schema = "k int, v double, w string"
+    rows = [(i, float(i % 7), None if i % 5 == 0 else "w") for i in range(100)] + [(100, math.nan, "w"), (101, 0.0, "w")]
+    frames = {
+        "whole": spark.createDataFrame(rows, schema),
+        "part": spark.createDataFrame([*rows[:40], *rows[:9], (100, math.nan, "w"), (101, -0.0, "w")], schema),
+        "moved_null": spark.createDataFrame([(k, None, "w") if w is None else (k, v, w) for k, v, w in rows], schema),
+        "other_type": spark.createDataFrame(rows, schema.replace("k int", "k bigint")).drop("w"),
+        "empty": spark.createDataFrame([], schema),
+    }
+    atlas = Atlas(spark)
+    atlas.register_many(frames.items())
+    assert rows_of(atlas.contained_tables(0.9).collect()) == rows_of(
+        [("part", "whole", 42, 1.0), *(("other_type", t, 8, 1.0) for t in ("whole", "part", "moved_null"))]
+    )
