@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from column_atlas.operators.graph import connected_components
+from column_atlas.operators.joins import look_up
 from column_atlas.operators.names import graded_match_names, path_edge_bound, soundex_name_pairs
 from column_atlas.operators.pairs import pairs_sharing
 from column_atlas.operators.ranges import similar_pairs
@@ -170,6 +171,44 @@ def test_connected_components(spark):
     assert got["n0"] == "n0" and got["n9"] == "n9"
 
 
+def _components(n, edges):
+    group = list(range(n))
+
+    def root(i):
+        while group[i] != i:
+            group[i] = group[group[i]]
+            i = group[i]
+        return i
+
+    for a, b in edges:
+        low, high = sorted((root(a), root(b)))
+        group[high] = low
+    return {i: root(i) for i in range(n)}
+
+
+def test_components_of_random_graphs_chains_and_hubs(spark):
+    draw = random.Random(5)
+    chain = list(range(900, 1100))
+    draw.shuffle(chain)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(230)]
+    edges += list(zip(chain, chain[1:]))
+    edges += [(1999, i) for i in range(1200, 1999)] + [(1100, 1999)]  # a node with most of the neighbours
+    nodes = spark.range(2000)
+    got = connected_components(nodes, spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["id"]: r["component"] for r in got.collect()} == _components(2000, edges)
+
+
+def test_frequent_keys_are_not_gathered(spark):
+    """Of rows that nearly all have one key, no task after the shuffle holds more than a few."""
+    rows = spark.range(20_000, numPartitions=8).select(F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")).alias("k"), "id").checkpoint()
+    table = spark.range(0, 15_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v")).checkpoint()
+    found = look_up(rows, table, "k", 20_000)
+    assert found.where("v != 2 * k").count() == 0
+    assert found.count() == rows.where("k < 15000").count()
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) <= 20_000 / 8
+
+
 def _brute_graded(left_names, right_names, senses, parents, threshold):
     """Best 1 / (1 + edges) over every pair of first senses, walking up both sides."""
 
