@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from column_atlas.llm.shingles import overlap_groups, set_marks, shingle_set
 from column_atlas.llm.storage import likely_owners, saved
 from column_atlas.operators.graph import connected_components
+from column_atlas.operators.joins import look_up
 
 # A pair with Jaccard j shares each of the least hashes of its union with chance j.  With these
 # figures a pair at 0.8 is overlooked with a chance below one in a billion.
@@ -71,9 +72,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     )
     links = compare_families(texts, members, percent, words)
     groups = components(links)
-    grouped = distinct.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = saved(
+        distinct.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")),
+        "document-groups",
+    )
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    classes = grouped.join(least, "group").select("mark", "mark2", "component_id")
+    classes = look_up(grouped, least, "group", distinct.count()).select("mark", "mark2", "component_id")
     return rows.join(classes, ["mark", "mark2"], "left").select(
         "doc_id",
         "n_shingles",
