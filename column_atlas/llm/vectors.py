@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from column_atlas.llm.storage import saved
 from column_atlas.operators.graph import connected_components
+from column_atlas.operators.joins import look_up
 
 _PAIRS_AT_ONCE = 1_000_000
 _BLOCK = 10_000  # vectors of a leaf above which it is compared in pairs of blocks, each by a task of its own
@@ -224,9 +225,15 @@ def link_vectors(
     ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
     groups = connected_components(ends, edges).withColumnRenamed("id", "node")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = distinct.join(links, "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = saved(
+        distinct.drop("embedding")
+        .join(links, "node")
+        .join(groups, "node", "left")
+        .withColumn("group", F.coalesce("component", "node")),
+        "vector-groups",
+    )
     least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    classes = grouped.join(least, "group").select(
+    classes = look_up(grouped, least, "group", total or 0).select(
         "label", "mark", "mark2", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     return (
