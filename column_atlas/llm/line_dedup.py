@@ -129,7 +129,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     shards = index.agg(F.max("shards")).first()[0] or 1
     placed = lines.withColumn("shard", F.pmod("place", F.lit(shards)))
     blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).cast("int").alias("blocks"))
-    probes = placed.join(blocks, "shard").withColumn(
+    # One row for every 100000 repeated lines, so it fits into every task; shuffling all lines by shard would not.
+    probes = placed.join(F.broadcast(blocks), "shard").withColumn(
         "block", F.pmod(F.hash("doc_id", "mark"), F.col("blocks"))
     )
     copies = blocks.select("shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
