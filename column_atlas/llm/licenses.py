@@ -18,7 +18,8 @@ PHRASES = {
 }
 
 # Notices by label.  <<beginOptional>>...<<endOptional>> may be missing and
-# <<var;name;least-most>> stands for that many words of any kind.
+# <<var;name;least-most>> stands for that many words of any kind.  A label that ends in "-opening" only
+# says how a license begins; the rest of its wording may be missing or changed.
 TEMPLATES = {
     "apache-2.0": [
         "Licensed under the Apache License<<beginOptional>>, Version<<endOptional>> 2.0<<beginOptional>> (the \"License\"); "
@@ -26,10 +27,29 @@ TEMPLATES = {
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        "provided that the following conditions are met: "
+        "<<beginOptional>>1. <<endOptional>>Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. "
+        "<<beginOptional>>2. <<endOptional>>Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. "
+        "<<beginOptional>><<beginOptional>>3. <<endOptional>>Neither the name of <<var;holder;1-12>> nor the names of "
+        "its contributors may be used to endorse or promote products derived from this software without specific "
+        "prior written permission. <<endOptional>>"
+        "THIS SOFTWARE IS PROVIDED BY <<var;holder;1-12>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+        "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED. IN NO EVENT SHALL <<var;holder;1-12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+        "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+        "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+        "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY "
+        "WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE",
         "<<beginOptional>>Released <<endOptional>><<beginOptional>>Licensed <<endOptional>>under the "
         "<<beginOptional>>2-Clause <<endOptional>><<beginOptional>>3-Clause <<endOptional>>BSD License",
     ],
+    "bsd-opening": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met"
+    ],
     "cc-by-4.0": ["Licensed under <<beginOptional>>a <<endOptional>>CC BY 4.0"],
     "cc-by-nc-4.0": ["Licensed under <<beginOptional>>a <<endOptional>>CC BY-NC 4.0"],
     "cc-by-sa-4.0": ["Licensed under <<beginOptional>>a <<endOptional>>CC BY-SA 4.0"],
@@ -40,7 +60,21 @@ TEMPLATES = {
         "<<beginOptional>>Released <<endOptional>><<beginOptional>>Licensed <<endOptional>>under the "
         "<<beginOptional>>terms of the <<endOptional>>MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"<<var;item;1-3>>\"), to deal in the <<var;item;1-3>> without restriction",
+        "associated documentation files (the \"<<var;item;1-3>>\"), to deal in the <<var;item;1-3>> without "
+        "restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the <<var;item;1-3>>, and to permit persons to whom the <<var;item;1-3>> "
+        "is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph) "
+        "<<endOptional>>shall be included in all copies or substantial portions of the <<var;item;1-3>>. "
+        "THE <<var;item;1-3>> IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL <<var;holder;1-12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE <<var;item;1-3>> OR THE USE OR "
+        "OTHER DEALINGS IN THE SOFTWARE",
+    ],
+    "mit-opening": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"<<var;item;1-3>>\"), to deal in the <<var;item;1-3>> without restriction"
     ],
 }
 

@@ -244,6 +244,33 @@ def test_license_wording(spark, docs, empty):
         licenses.Automaton("<<beginOptional>>never closed")
 
 
+def test_changed_licenses_lose_their_label():
+    scanner = licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES)
+
+    def labels(text):
+        return scanner.scan(text)[5]
+
+    for label, extra in (("mit", " but not for evil"), ("bsd", " All advertising must name the authors.")):
+        (template,) = (form for form in licenses.TEMPLATES[label] if len(form) > 500)
+        shorter = re.sub("<<beginOptional>>[^<]*<<endOptional>>", "", template)
+        for text in (template, shorter):
+            text = re.sub("<<var;[^>]*>>", "The Holders", re.sub("<<(begin|end)Optional>>", "", text))
+            assert labels(f"x {text}. y") == f"{label},{label}-opening"
+            middle = text.index(".", len(text) // 3) + 1
+            assert labels(text[:middle] + extra + text[middle:]) == f"{label}-opening"
+            assert labels(text.rsplit(" ", 1)[0]) == f"{label}-opening"
+
+
+def test_lines_that_share_a_place_in_the_index(spark):
+    # Made-up hashes: three lines at one place, held by 3, 2 and 4 documents.
+    held = [(7, mark, doc) for mark, docs in ((1, 3), (2, 2), (3, 4)) for doc in range(docs)] + [(8, 1, 0)]
+    lines = spark.createDataFrame(held, "place long, mark long, doc_id long")
+    index = line_dedup.line_index(lines, 1).toPandas()
+    assert np.frombuffer(index["counts"][0], "<u4").sum() == len(held)
+    lost = line_dedup.repeated(lines.toPandas(), index, 3)
+    assert sorted(zip(lost["mark"], lost["doc_id"])) == [(1, 0), (1, 1), (3, 0), (3, 1), (3, 2)]
+
+
 def test_similarities_that_sketches_would_overlook_are_refused(docs):
     with pytest.raises(ValueError):
         similar_documents.near_duplicates(docs, percent=30)
