@@ -16,6 +16,7 @@ from column_atlas.llm.storage import saved
 _SPACE = " \t\n\x0b\x0c\r"
 _LINES_PER_SHARD = 100_000
 _PROBES_PER_TASK = 500_000
+_MOST = 2**32 - 1  # documents that a slot can count
 
 
 def line_key(line: str, min_chars: int) -> tuple[int, int] | None:
@@ -27,21 +28,14 @@ def line_key(line: str, min_chars: int) -> tuple[int, int] | None:
     return int(digest[0]), int(digest[1])
 
 
-def repeated_line_index(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Index the lines held by at least ``min_docs`` documents: one row of arrays per shard.
+def line_index(lines: DataFrame, shards: int) -> DataFrame:
+    """Index every distinct line: one row of arrays per shard.
 
     ``lines`` has ``place`` and ``mark`` (a line's two hash halves) and
     ``doc_id``, once per document.  ``place`` chooses the shard and the slot,
     ``mark`` is the fingerprint kept in the slot beside the number of
     documents and the largest doc_id.
     """
-    found = saved(
-        lines.groupBy("place", "mark")
-        .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("docs") >= min_docs),
-        "repeated-lines",
-    )
-    shards = max(1, found.count() // _LINES_PER_SHARD)
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         # Two lines may share a place; the first of them has the slot and the rest are listed after the slots.
@@ -59,27 +53,28 @@ def repeated_line_index(lines: DataFrame, min_docs: int) -> DataFrame:
                 "shard": [key[0]],
                 "slots": [index.to_bytes()],
                 "marks": [put["mark"].to_numpy("<i8").tobytes()],
-                "counts": [put["docs"].to_numpy("<i8").tobytes()],
+                "counts": [put["docs"].clip(upper=_MOST).to_numpy("<u4").tobytes()],
                 "keepers": [keepers.fillna(np.iinfo(np.int64).min).to_numpy("<i8").tobytes()],
             }
         )
 
+    # Counted before they go to their shards, so a line that all documents hold arrives as one row of each task.
+    counted = lines.groupBy("place", "mark").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
     return saved(
-        found.withColumn("shard", F.pmod("place", F.lit(shards)))
+        counted.withColumn("shard", F.pmod("place", F.lit(shards)))
         .groupBy("shard")
         .applyInPandas(build, "shard long, slots binary, marks binary, counts binary, keepers binary"),
         "line-index",
-    ).withColumn("shards", F.lit(shards))
+    )
 
 
-def probe(key: tuple, lines: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+def repeated(lines: pd.DataFrame, index: pd.DataFrame, min_docs: int) -> pd.DataFrame:
     """The lines of one block of documents that they must lose, by one shard's arrays."""
-    none = lines.iloc[:0][["doc_id", "place", "mark"]]
     if lines.empty or index.empty:
-        return none
+        return lines.iloc[:0][["doc_id", "place", "mark"]]
     shard = index.iloc[0]
     slots = PerfectHash.from_bytes(shard["slots"])
-    marks, keepers = np.frombuffer(shard["marks"], "<i8"), np.frombuffer(shard["keepers"], "<i8")
+    marks, counts, keepers = (np.frombuffer(shard[c], t) for c, t in (("marks", "<i8"), ("counts", "<u4"), ("keepers", "<i8")))
     settled = sum(int(bits.sum()) for bits in slots.levels)
     mark = lines["mark"].to_numpy(np.int64)
     slot = slots.find(lines["place"].to_numpy(np.int64).view(np.uint64))
@@ -88,7 +83,7 @@ def probe(key: tuple, lines: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         hit = ~known & (marks[extra] == mark)
         slot[hit], known = extra, known | hit
     owner = lines["doc_id"].astype("Int64").fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
-    return lines[known & (keepers[slot] != owner)][["doc_id", "place", "mark"]]
+    return lines[known & (counts[slot] >= min_docs) & (keepers[slot] != owner)][["doc_id", "place", "mark"]]
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -96,9 +91,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
 
     Lines end at a line feed and are compared trimmed of ASCII white space and
     with A-Z in lower case; lines under ``min_chars`` characters always stay.
-    Repeated lines are indexed in shards of arrays, and blocks of documents
-    look their lines up in them: a line that a third of all documents hold is
-    spread over as many blocks as its shard's lookups need.
+    All different lines are indexed in shards of arrays, and blocks of documents
+    look up in them how many documents hold their lines: a line that a third of
+    all documents hold is spread over as many blocks as its shard's lookups need.
 
     Returns ``docs`` with ``text`` rewritten and ``n_lines`` and ``n_dropped``
     added (replaced if present).  A null or empty text is one empty line; its
@@ -125,16 +120,26 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
 
     own = F.col("doc_id").cast("long").alias("doc_id")
     lines = saved(docs.select(own, "text").mapInPandas(keys, "doc_id long, place long, mark long"), "lines")
-    index = repeated_line_index(lines, min_docs)
-    shards = index.agg(F.max("shards")).first()[0] or 1
+    shards = max(1, lines.count() // _LINES_PER_SHARD)
     placed = lines.withColumn("shard", F.pmod("place", F.lit(shards)))
-    blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).cast("int").alias("blocks"))
-    # One row for every 100000 repeated lines, so it fits into every task; shuffling all lines by shard would not.
-    probes = placed.join(F.broadcast(blocks), "shard").withColumn(
-        "block", F.pmod(F.hash("doc_id", "mark"), F.col("blocks"))
+    # Shards with lines that very many documents hold: at most one for every half million lines.
+    busy = (
+        placed.groupBy("shard")
+        .agg(F.ceil(F.count("*") / _PROBES_PER_TASK).cast("int").alias("blocks"))
+        .where("blocks > 1")
+    )
+    probes = placed.join(F.broadcast(busy), "shard", "left").select(
+        *lines.columns, "shard", F.pmod(F.hash("doc_id", "mark"), F.coalesce("blocks", F.lit(1))).alias("block")
     )
-    copies = blocks.select("shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    shelves = index.join(copies, "shard")
+    copies = F.broadcast(busy.select(F.col("shard").alias("of"), F.col("blocks").alias("copies")))
+    index = line_index(lines, shards)
+    shelves = index.join(copies, F.col("shard") == F.col("of"), "left").select(
+        *index.columns, F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("block")
+    )
+
+    def probe(key: tuple, lines: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+        return repeated(lines, index, min_docs)
+
     lost = (
         probes.groupBy("shard", "block")
         .cogroup(shelves.groupBy("shard", "block"))
