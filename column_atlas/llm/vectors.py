@@ -17,6 +17,8 @@ from column_atlas.operators.joins import look_up
 _PAIRS_AT_ONCE = 1_000_000
 _BLOCK = 10_000  # vectors of a leaf above which it is compared in pairs of blocks, each by a task of its own
 _ROWS_AT_ONCE = 50_000  # handed on by a task that places vectors
+_OVERLAP = 0.18  # of a node's vectors usually go to both sides
+_JUDGED = 30  # rows of the sample from which a node gets a split of its own
 
 
 @dataclass
@@ -54,21 +56,30 @@ def grow(sample: np.ndarray, depth: int, trees: int, near: float, shared: float
     Where the band would hold more than ``shared`` of a node at every place
     between its first and last tenth, the vectors lie too close together to
     be parted along this direction, and the level leaves the node whole.
+    Nodes with too few rows of the sample are split where the whole sample would be.
     """
-    forest = Forest(depth, np.full((trees, 2**depth - 1, 3), np.inf), seed)  # an infinite split sends all to the left
     band = 0.6 * np.sqrt(2 * (1 - near))  # directions have length sqrt(dim): a pair's usual distance along them
+
+    def split(values: np.ndarray) -> tuple[float, float, float]:
+        if len(values):
+            middles = np.quantile(values, [0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9])
+            held = np.searchsorted(values, middles + band) - np.searchsorted(values, middles - band)
+            fit = middles[held <= shared * len(values)]
+            if len(fit):
+                return fit[0] - band, fit[0], fit[0] + band
+        return np.inf, np.inf, np.inf  # an infinite split sends all to the left
+
+    forest = Forest(depth, np.full((trees, 2**depth - 1, 3), np.inf), seed)
     for tree in range(trees):
         along = sample @ forest.directions(tree, sample.shape[1])
         nodes = np.zeros(len(sample), np.int64)
         for level in range(depth):
-            for node in range(2**level - 1, 2 ** (level + 1) - 1):
-                values = np.sort(along[nodes == node, level])
-                if len(values):
-                    middles = np.quantile(values, [0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9])
-                    held = np.searchsorted(values, middles + band) - np.searchsorted(values, middles - band)
-                    fit = middles[held <= shared * len(values)]
-                    if len(fit):
-                        forest.splits[tree, node] = fit[0] - band, fit[0], fit[0] + band
+            first, last = 2**level - 1, 2 ** (level + 1) - 1
+            forest.splits[tree, first:last] = split(np.sort(along[:, level]))
+            order = np.lexsort((along[:, level], nodes))
+            ends = np.searchsorted(nodes[order], np.arange(first, last + 1))
+            for node in np.flatnonzero(np.diff(ends) >= _JUDGED):
+                forest.splits[tree, first + node] = split(along[order[ends[node] : ends[node + 1]], level])
             nodes = 2 * nodes + 1 + (along[:, level] >= forest.splits[tree][nodes, 1])
     return forest
 
@@ -108,7 +119,7 @@ def compare_leaf(rows: pd.DataFrame, near: float) -> pd.DataFrame:
 def link_vectors(
     vectors: DataFrame,
     near: float = 0.93,
-    trees: int = 8,
+    trees: int = 4,
     leaf_rows: int = 2000,
     sample_rows: int = 50_000,
 ) -> DataFrame:
@@ -117,7 +128,8 @@ def link_vectors(
     ``vectors`` has ``vec_id``, ``embedding`` (numbers) and ``label``; other
     columns are left out.  Equal vectors count as one while searching.  The
     forest's splits are fitted on about ``sample_rows`` vectors, and its depth
-    brings the largest label down to about ``leaf_rows`` a leaf; every vector
+    brings the largest label down to about ``leaf_rows`` a leaf, vectors on both
+    sides of a split included; every vector
     is placed in all trees and compared, in double precision, with all of its
     label in its leaves.  Groups too tight to be split without parting similar
     pairs stay in one leaf, and large leaves are compared in pairs of blocks.
@@ -151,7 +163,7 @@ def link_vectors(
         "distinct-vectors",
     )
     largest, total = distinct.groupBy("label", "dim").count().agg(F.max("count"), F.sum("count")).first()
-    depth = max(0, int(np.ceil(np.log2(max(largest or 1, 1) / leaf_rows))))
+    depth = max(0, int(np.ceil(np.log(max(largest or 1, 1) / leaf_rows) / np.log(2 / (1 + _OVERLAP)))))
     forests = {}
     if depth:
         draw = F.pmod(F.col("mark"), F.lit(1 << 30)) < F.lit(int(sample_rows / total * (1 << 30)))

@@ -111,3 +111,21 @@ def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_BLOCK", 700, raising=False)
     found = vectors.link_vectors(table, leaf_rows=60).orderBy("vec_id").toPandas()
     assert (found["n_links"] <= links).all() and found["n_links"].sum() >= 0.99 * links.sum() > 1_000_000
+
+
+def test_ten_levels_keep_similar_vectors_together():
+    # Made-up vectors in groups of four, whose pairs lie just above the limit.
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(5000, 64))
+    unit = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 4, 0)
+    unit += rng.normal(size=unit.shape) * np.sqrt(0.07 / 64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    forest = vectors.grow(unit, 10, 4, 0.93)
+    homes = [set() for _ in unit]
+    for tree in range(4):
+        for row, leaf in zip(*forest.leaves(unit, tree)):
+            homes[row].add((tree, leaf))
+    pairs = [(i, j) for i in range(len(unit)) for j in range(i + 1, i - i % 4 + 4) if unit[i] @ unit[j] >= 0.93]
+    met = sum(not homes[i].isdisjoint(homes[j]) for i, j in pairs)
+    assert len(pairs) > 1000 and met >= 0.99 * len(pairs)
+    assert sum(map(len, homes)) < 40 * len(unit)
