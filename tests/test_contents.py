@@ -124,6 +124,18 @@ def test_a_sample_rules_out_no_dependent_pair(spark, monkeypatch):
     assert got == {("district", "town")}
 
 
+def test_columns_of_many_values_are_ruled_out_before_all_rows_are_counted(spark, monkeypatch):
+    rows = spark.range(200_000).selectExpr(
+        "cast(id div 4 AS string) AS v0",
+        "if(id % 25 = 0, 'unknown', concat('town ', id div 4 % 90)) AS v1",
+        "cast(id % 7 AS string) AS v2",
+        "cast(NULL AS string) AS v3",
+    )
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 2000)
+    monkeypatch.setattr(dependencies, "SAMPLE_VALUES", 5000, raising=False)
+    assert dependencies._likely_pairs(rows, 0.95) == [(0, 1)]
+
+
 def test_label_shares_equal_a_count_of_all_rows(spark, folder):
     places = _columns(spark, folder, "place_names")
     words = {c: {v for v in places[c][1] if v not in (None, "null")} for c in PLACE_COLUMNS}
