@@ -6,6 +6,7 @@ import functools
 import os
 import re
 from array import array
+from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 _SPACE = "[^\\S\x1c-\x1f]"
 _VISIBLE = "[\\S\x1c-\x1f]"
 _PIECES = re.compile(f"{_SPACE}*{_VISIBLE}+|{_SPACE}+")
+# A space between white space, or at the end after some: the vocabulary may join it with what stands before it.
+_JOINED_SPACE = re.compile(f" (?<={_SPACE} )(?:{_SPACE}|\\Z)")
 
 
 # The vocabulary writes bytes as visible signs: most stand for themselves, the others follow from U+0100.
@@ -38,6 +41,8 @@ class PieceIds(dict):
     put together.  Words repeat, which makes looking pieces up several times
     faster than encoding whole texts.  At ``limit`` pieces it starts afresh;
     long pieces aren't kept.  Texts that hold a special token are encoded whole.
+    Most texts are simply split at their spaces, and ``words`` has the ids of
+    what follows one.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
@@ -45,38 +50,69 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
+        self.words = _SpacedWords(self)
         self.limit = limit
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece[1:] if piece[0] == " " else piece
         head = piece.rstrip(_MARKS)
-        if is_latin_word(word):
+        if piece[0] == "\n" and is_latin_word(piece[1:2]):
+            found = self["\n"] + self[piece[1:]]
+        elif head != piece and is_latin_word(head[1:] if head[:1] == " " else head):
+            found = self[head] + self[piece[len(head) :]]
+        else:
+            found = self.ids_of(piece)
+        if len(piece) <= _LONGEST_KEPT:
+            self[piece] = found
+        return found
+
+    def ids_of(self, piece: str) -> bytes:
+        """The ids of one piece, worked out anew."""
+        if is_latin_word(piece[1:] if piece[0] == " " else piece):
             if piece.isascii():
                 signs = piece.replace(" ", _BYTE_SIGNS[32])
             else:
                 signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
             ids = [token.id for token in self.model.tokenize(signs)]
-        elif piece[0] == "\n" and is_latin_word(piece[1:2]):
-            found = self[piece] = self["\n"] + self[piece[1:]]
-            return found
-        elif head != piece and is_latin_word(head[1:] if head[:1] == " " else head):
-            found = self[piece] = self[head] + self[piece[len(head) :]]
-            return found
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = array(self.dtype.char, ids).tobytes()
-        if len(piece) <= _LONGEST_KEPT:
-            self[piece] = found
-        return found
+        return array(self.dtype.char, ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
-        if len(self) > self.limit:
+        if len(self) + len(self.words) > self.limit:
             self.clear()
+            self.words.clear()
         if text and any(token in text for token in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        return b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
+        if not text or _JOINED_SPACE.search(text):
+            return b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
+        start, *words = text.split(" ")
+        ids = b"".join(map(self.__getitem__, _PIECES.findall(start)))
+        if len(words) < 2:  # for one key itemgetter gives no tuple
+            return ids + b"".join(map(self.words.__getitem__, words))
+        return ids + b"".join(itemgetter(*words)(self.words))
+
+
+class _SpacedWords(dict):
+    """Ids of words with the space before them, which the keys leave out."""
+
+    def __init__(self, pieces: PieceIds):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        first, *others = _PIECES.findall(" " + word)
+        if others:  # white space within, such as the end of a line
+            return self[first[1:]] + b"".join(map(self.pieces.__getitem__, others))
+        head = word.rstrip(_MARKS)
+        if head != word and is_latin_word(head):
+            found = self[head] + self.pieces[word[len(head) :]]
+        else:
+            found = self.pieces.ids_of(first)
+        if len(word) < _LONGEST_KEPT:
+            self[word] = found
+        return found
 
 
 @functools.lru_cache(maxsize=2)

@@ -60,6 +60,15 @@ def test_pieces_give_the_same_ids_as_whole_texts(vocabulary):
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want
 
 
+def test_any_white_space_gives_the_same_ids_as_whole_texts(vocabulary):
+    encoder, plain, rng = piece_ids(vocabulary), Tokenizer.from_file(vocabulary), random.Random(3)
+    signs = [" ", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\u3000", "a", "Word", "7", ".", "**", "é", "'s", "日"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(signs, k=rng.randrange(12)))
+        found = np.frombuffer(encoder.encode(text), encoder.dtype).tolist()
+        assert found == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark, docs, empty, vocabulary):
     path = fresh_folder(spark, "test-token-files")
     token_files.write_token_files(docs, path, vocabulary, end_id=0)
