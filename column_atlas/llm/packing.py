@@ -58,7 +58,7 @@ def pack(
         end = np.array([end_id], encoder.dtype).tobytes()
         served: dict[str | None, int] = {}
         for batch in batches:
-            ids = [encoder.encode(text) + end for text in batch["text"]]
+            ids = [x + end for x in encoder.encode_all(batch["text"].tolist())]
             tokens, before = [len(x) // width for x in ids], []
             for source, n in zip(batch["source"], tokens):
                 before.append(served.get(source, 0))

@@ -31,11 +31,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, start = piece_ids(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
+            encoded = encoder.encode_all(batch["text"].tolist())
             for at in range(0, len(batch), rows_per_batch):
                 rows = batch.iloc[at : at + rows_per_batch]
                 ids = [
-                    np.append(np.frombuffer(encoder.encode(text), encoder.dtype).astype(np.int32), np.int32(end_id))
-                    for text in rows["text"]
+                    np.append(np.frombuffer(x, encoder.dtype).astype(np.int32), np.int32(end_id))
+                    for x in encoded[at : at + rows_per_batch]
                 ]
                 n = np.array([len(x) for x in ids], np.int64)
                 starts = start + np.cumsum(n) - n

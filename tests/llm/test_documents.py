@@ -8,12 +8,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from column_atlas.llm import decontamination, licenses, line_dedup, packing, similar_documents, token_files
 from column_atlas.llm.hash_index import PerfectHash
 from column_atlas.llm.shingles import overlap_groups, shingle_set
-from column_atlas.llm.tokens import piece_ids
+from column_atlas.llm.tokens import PieceIds, piece_ids
 from column_atlas.session import fresh_folder
 
 # Extra columns carry names that the operators use themselves.
@@ -69,6 +69,30 @@ def test_any_white_space_gives_the_same_ids_as_whole_texts(vocabulary):
         assert found == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_new_words_of_many_texts_are_encoded_together(vocabulary):
+    encoder, plain, rng = PieceIds(vocabulary), Tokenizer.from_file(vocabulary), random.Random(5)
+    words = ["".join(rng.choices("abdefghßéñ", k=8)) for _ in range(3000)]
+    ends = ["", ".", ",\n", "***", ".\nThe", "'s", "7", "\u0301", ".'s", "\n\n\nx"]
+    texts = [" ".join(w + rng.choice(ends) for w in words[i : i + 30]) for i in range(0, 3000, 30)]
+    texts += [None, "", "a  b", "<|endoftext|> a", " " + words[0], "日本 語"]
+    singly, one = [], encoder.ids_of
+    encoder.ids_of = lambda piece: singly.append(piece) or one(piece)
+    found = [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode_all(texts)]
+    assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    latin = set(words) & {piece.strip() for piece in singly}
+    assert len(latin) <= 110  # those that begin a text
+
+
+def test_words_stay_apart_where_the_vocabulary_could_join_them(tmp_path):
+    signs = sorted(pre_tokenizers.ByteLevel.alphabet())
+    model = models.BPE({sign: i for i, sign in enumerate([*signs, "aĠ"])}, [("a", "Ġ")])
+    plain = Tokenizer(model)
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    plain.save(str(tmp_path / "joining.json"))
+    encoder, text = PieceIds(str(tmp_path / "joining.json")), "a ba ca, da e"
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text).ids
+
+
 def test_token_files_round_trip(spark, docs, empty, vocabulary):
     path = fresh_folder(spark, "test-token-files")
     token_files.write_token_files(docs, path, vocabulary, end_id=0)
